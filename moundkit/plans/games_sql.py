@@ -185,3 +185,16 @@ SELECT team_id, season, arg_max(team_name, game_date || ' ' || lpad(CAST(game_pk
        count(*) AS games, count(*) FILTER (WHERE won) AS wins, count(*) - count(*) FILTER (WHERE won) AS losses
 FROM sides WHERE team_id IS NOT NULL GROUP BY team_id, season
 """
+
+WEEKLY_GAME_COUNT_STREAM_SQL = f"""
+SELECT strftime(d + CAST(8 - isodow(d) AS INTEGER), '%Y-%m-%d') AS execution_date, count(DISTINCT pk) AS games
+FROM (SELECT pk, {_strict_date("substr(json_extract_string(doc, '$.gameDate'), 1, 10)")} AS d
+      FROM ({MESSAGES_SQL}) WHERE reason IS NULL)
+WHERE d IS NOT NULL GROUP BY 1
+"""
+
+GAME_MESSAGE_DEDUP_STREAM_SQL = """
+SELECT decode(value) AS value, "partition", "offset", "timestamp" AS first_timestamp FROM (
+  SELECT *, row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS rn
+  FROM game_messages WHERE value IS NOT NULL AND octet_length(value) > 0) WHERE rn = 1
+"""
