@@ -95,7 +95,7 @@ def pitcher_fallback(summary: DataFrame) -> DataFrame:
 
 def fastball_baselines(pitches: DataFrame, fastball_types: list[str] = FASTBALL_TYPES) -> tuple[DataFrame, DataFrame]:
     """(primary fastball per pitcher-season, fallback maxima per pitcher) of ``pitches``."""
-    summary = materialize_small(pitch_group_summary(mirror_pitches(pitches)))
+    summary = materialize_small(pitch_group_summary(mirror_pitches(pitches)), "pitch-summary")
     return primary_fastball(fastball_profile(summary, fastball_types)), pitcher_fallback(summary)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moundkit.session import new_work_dir
+
 # Largest lookup side, in rows, that is ever shipped to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -20,11 +22,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-def materialize_small(df: DataFrame) -> DataFrame:
-    """Write a derived table to the checkpoint folder and cut its lineage.
+def materialize_small(df: DataFrame, label: str = "summary") -> DataFrame:
+    """Write a derived table to the shared work folder and read it back.
 
     Used for small per-pitcher summaries that several joins reuse: the input
-    is aggregated once, and a lost executor re-reads the written table instead
-    of recomputing the aggregation.
+    is aggregated once, in one job, and a lost executor re-reads the written
+    files instead of re-running the aggregation over all pitches.
     """
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
