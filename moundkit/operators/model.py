@@ -88,13 +88,10 @@ def materialize_model_input(labelled: DataFrame, folder: str,
     m = obs.get
     dropped = m["rows"] - m["kept"]
     log.info("model input: %d rows kept, %d dropped for null or NaN values", m["kept"], dropped)
-    spark = labelled.sparkSession
-    rows = spark.read.parquet(folder)
-    # Tree training parallelizes over input partitions; a small input written
-    # as a few files is spread over the cluster's cores before training.
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores)
+    # Read back with Spark's size-based file splits: tree training makes one
+    # pass per tree level, and splits sized by bytes keep tasks large enough
+    # that scheduling does not dominate, at any input size.
+    rows = labelled.sparkSession.read.parquet(folder)
     return ModelInput(rows, m["rows"], dropped)
 
 
