@@ -69,3 +69,27 @@ def read_run_partitions(spark: SparkSession, root: str, schema: T.StructType,
     partition discovery turn ``2024-03-04`` into a date.
     """
     return spark.read.schema(schema).format(fmt).load(root)
+
+
+def table_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> tuple:
+    """Paths, sizes and modification times of the files behind the named tables.
+
+    Two reads with equal fingerprints see the same input, so work derived from
+    it (such as a fitted model) can be reused within a session.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            parts.append((name, None))
+            continue
+        files = fs.listFiles(path, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+        parts.append((name, tuple(sorted(entries))))
+    return tuple(parts)
