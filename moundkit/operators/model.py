@@ -88,10 +88,14 @@ def materialize_model_input(labelled: DataFrame, folder: str,
     m = obs.get
     dropped = m["rows"] - m["kept"]
     log.info("model input: %d rows kept, %d dropped for null or NaN values", m["kept"], dropped)
-    # Read back with Spark's size-based file splits: tree training makes one
-    # pass per tree level, and splits sized by bytes keep tasks large enough
-    # that scheduling does not dominate, at any input size.
-    rows = labelled.sparkSession.read.parquet(folder)
+    # Tree training makes one pass per tree level.  A large input already has
+    # more file splits than cores and is used as it is; a small one may come
+    # back as a few uneven splits, so it is spread evenly over the cores.
+    spark = labelled.sparkSession
+    rows = spark.read.parquet(folder)
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
     return ModelInput(rows, m["rows"], dropped)
 
 
