@@ -4,22 +4,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from moundkit.session import new_work_dir
 
-# Largest lookup side, in rows, that is ever shipped to every executor.
+# Largest lookup side, in estimated bytes, that is ever shipped to every executor.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Upper bound on rows whatever their width.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it provably holds at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so checking a large side is
-    cheap.  Beyond the bound the side is returned unmarked and Spark plans a
-    shuffle join, with adaptive execution splitting skewed partitions.
+def estimated_row_bytes(schema: T.StructType) -> int:
+    """A generous per-row size of a schema (fixed widths, 48 bytes per text value)."""
+    size = 16
+    for f in schema.fields:
+        t = f.dataType
+        if isinstance(t, (T.StringType, T.BinaryType)):
+            size += 48
+        elif isinstance(t, (T.StructType, T.ArrayType, T.MapType)):
+            size += 128
+        else:
+            size += 8
+    return size
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if it provably fits the row and byte bounds.
+
+    The row bound is the smaller of ``max_rows`` and ``max_bytes`` divided by
+    the estimated row width.  The count stops after bound + 1 rows, so
+    checking a large side is cheap.  Beyond the bound the side is returned
+    unmarked and Spark plans a shuffle join, with adaptive execution
+    splitting skewed partitions.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    bound = min(max_rows, max_bytes // estimated_row_bytes(df.schema))
+    n = df.limit(bound + 1).count()
+    return F.broadcast(df) if n <= bound else df
 
 
 def materialize_small(df: DataFrame, label: str = "summary") -> DataFrame:

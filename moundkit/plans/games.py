@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,7 +127,8 @@ def weekly_game_catchup(spark: SparkSession, data_dir: str, first: str = CATCHUP
     """
     parsed = _parsed(spark, data_dir)
     runs = catchup_runs(spark, parsed, first, last)
-    rows = sch.ingest_rows(parsed, runs)
+    # The game rows are published and then counted per run: parse the bodies once.
+    rows = sch.ingest_rows(parsed, runs).persist(StorageLevel.MEMORY_AND_DISK)
     publish(rows, new_work_dir(spark, "game-topic"), partition_by="execution_date")
     for r in sch.game_count_per_run(rows, runs).collect():
         log.info("catch-up run %s: %d games", r["execution_date"], r["game_count"])
