@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,7 +99,7 @@ FROM pitches GROUP BY play_description
 def description_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the description mapping as a SQL function and count pitches per text with it."""
     name = register_description_function(spark)
-    view = "moundkit_pitches"
+    view = f"moundkit_pitches_{uuid.uuid4().hex[:8]}"
     _pitches(spark, data_dir).select("play_description").createOrReplaceTempView(view)
     return spark.sql(
         f"SELECT play_description AS raw, {name}(play_description) AS standardized, count(*) AS pitches "

@@ -101,3 +101,40 @@ def test_game_state_latest_wins_in_any_order(spark):
     merged = msg.merge_game_state(msg.current_game_state(late), msg.current_game_state(early))
     again = msg.merge_game_state(merged, msg.current_game_state(df))
     assert [(r.game_pk, r.status, r.offset) for r in again.collect()] == [(12, "Postponed", 2)]
+
+
+def test_published_messages_read_back_as_the_schedule_games(spark, sf_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from moundkit.plans.games import run_weekly_ingest
+    from moundkit.sources.tables import read_table
+    from moundkit.sources.topic import read_topic
+
+    responses = read_table(spark, sf_dir, "schedule_responses")
+    parsed = sch.parse_responses(responses)
+    latest = parsed.where("valid").agg(F.max("execution_date")).first()[0]
+    sink = f"{scratch}/topic"
+    report = run_weekly_ingest(spark, responses, latest, sink)
+    again = run_weekly_ingest(spark, responses, latest, sink)      # a rerun publishes again
+    topic = read_topic(spark, sink)
+    assert topic.count() == report.game_count + again.game_count
+    got = sorted((r.gamePk, r.gameDate, r.teams.home.team.id, r.teams.home.team.name, r.teams.away.team.name)
+                 for r in msg.parse_topic(topic).collect())
+    runs = spark.createDataFrame([(latest,)], "execution_date string")
+    expected = [(g.game_pk, json.loads(g.value).get("gameDate"),
+                 json.loads(g.value)["teams"]["home"]["team"]["id"], json.loads(g.value)["teams"]["home"]["team"]["name"],
+                 json.loads(g.value)["teams"]["away"]["team"]["name"])
+                for g in sch.ingest_rows(parsed, runs).collect()]
+    assert got == sorted(expected * 2)
+
+
+def test_encoded_values_decode_to_the_same_object(spark, sf_dir):
+    from moundkit.sources.tables import read_table
+    parsed = sch.parse_responses(read_table(spark, sf_dir, "schedule_responses"))
+    games = sch.explode_games(parsed)
+
+    def canonical(text):
+        return json.dumps(json.loads(text), sort_keys=True, ensure_ascii=False)
+
+    encoded = sorted(canonical(bytes(r.value).decode("utf-8")) for r in sch.encode_games(games).collect())
+    assert encoded == sorted(canonical(r.game_json) for r in games.collect())
