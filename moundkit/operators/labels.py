@@ -17,15 +17,14 @@ LABEL_COLUMNS = ["pitch_id", "event_type", "play_description", "balls", "strikes
 def label_pitches(pitches: DataFrame, run_values: DataFrame,
                   classes: dict[str, str] = DESCRIPTION_CLASSES,
                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Attach run values to every pitch, keeping all pitch columns.
+    """Attach run values to every pitch, keeping all pitch columns as they are.
 
     Two left lookups on the count: the event (``event_type``) and the
-    standardized ``play_description``.  ``target`` is the event value when it
-    exists (even 0), else the description value.  Null keys never match, and a
-    repeated lookup key multiplies the pitch rows it matches, exactly as an
-    outer equi-join does.  ``play_description`` is replaced by its standardized
-    class.  The lookup table is small and is broadcast after a size check, so
-    the pitches are never shuffled.
+    standardized class of ``play_description``.  ``target`` is the event value
+    when it exists (even 0), else the description value.  Null keys never
+    match, and a repeated lookup key multiplies the pitch rows it matches,
+    exactly as an outer equi-join does.  The lookup table is small and is
+    broadcast after a size check, so the pitches are never shuffled.
     """
     rv = bounded_broadcast(
         run_values.select("event", "balls", "strikes", "delta_run_exp"), max_broadcast_rows)
@@ -35,13 +34,12 @@ def label_pitches(pitches: DataFrame, run_values: DataFrame,
                         F.col("strikes").alias("_de_strikes"),
                         F.col("delta_run_exp").alias("delta_run_exp_des"))
     cols = [c for c in pitches.columns if c not in ("delta_run_exp", "delta_run_exp_des", "target")]
-    std = pitches.select(*cols).withColumn("play_description",
-                                           standardize_description(F.col("play_description"), classes))
+    std = pitches.select(*cols, standardize_description(F.col("play_description"), classes).alias("_std_desc"))
     joined = (std
               .join(by_event, (std["event_type"] == by_event["_event_key"])
                     & (std["balls"] == by_event["_ev_balls"])
                     & (std["strikes"] == by_event["_ev_strikes"]), "left")
-              .join(by_desc, (std["play_description"] == by_desc["_desc_key"])
+              .join(by_desc, (std["_std_desc"] == by_desc["_desc_key"])
                     & (std["balls"] == by_desc["_de_balls"])
                     & (std["strikes"] == by_desc["_de_strikes"]), "left"))
     return joined.select(*cols, "delta_run_exp", "delta_run_exp_des",
@@ -61,10 +59,11 @@ def label_source_counts(labelled: DataFrame) -> DataFrame:
     return label_source(labelled).groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def unlabelled_pitches(labelled: DataFrame) -> DataFrame:
-    """Result texts, events and counts that leave pitches with no run value."""
+def unlabelled_pitches(labelled: DataFrame, classes: dict[str, str] = DESCRIPTION_CLASSES) -> DataFrame:
+    """Events, standardized result texts and counts that leave pitches with no run value."""
     return (labelled.where(F.col("target").isNull())
-            .groupBy("event_type", "play_description", "balls", "strikes")
+            .groupBy("event_type", standardize_description(F.col("play_description"), classes).alias("play_description"),
+                     "balls", "strikes")
             .agg(F.count(F.lit(1)).alias("pitches")))
 
 

@@ -54,9 +54,9 @@ def label_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UNLABELLED_PITCHES_REPORT_SQL = f"""
-SELECT event_type, play_description, balls, strikes, count(*) AS pitches
+SELECT event_type, {DESCRIPTION_CASE_SQL} AS play_description, balls, strikes, count(*) AS pitches
 FROM ({LABELLED_PITCHES_SQL}) WHERE target IS NULL
-GROUP BY event_type, play_description, balls, strikes
+GROUP BY event_type, {DESCRIPTION_CASE_SQL}, balls, strikes
 """
 
 

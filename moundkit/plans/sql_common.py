@@ -19,7 +19,7 @@ DESCRIPTION_LIST_SQL = ", ".join(_quote(k) for k in DESCRIPTION_CLASSES)
 
 # Every pitch row with all of its columns plus the two run-value lookups.
 LABELLED_PITCHES_SQL = f"""
-SELECT p.* EXCLUDE (play_description), p.std AS play_description,
+SELECT p.* EXCLUDE (std),
        e.delta_run_exp AS delta_run_exp, d.delta_run_exp AS delta_run_exp_des,
        coalesce(e.delta_run_exp, d.delta_run_exp) AS target
 FROM (SELECT *, {DESCRIPTION_CASE_SQL} AS std FROM pitches) p
