@@ -22,8 +22,23 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Post-shuffle partitions are coalesced towards this size at runtime, and
+    # a join partition several times larger than the median is split.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
 }
 
+# Bytes of input per shuffle partition when sizing shuffles for a dataset.
+BYTES_PER_SHUFFLE_PARTITION = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, cores: int, ceiling: int = 200_000) -> int:
+    """Shuffle partitions for an input of ``input_bytes``: about 256 MB each,
+    at least two per core, so partitions fit executor memory without spilling
+    and adaptive execution can still coalesce the small ones."""
+    wanted = -(-input_bytes // BYTES_PER_SHUFFLE_PARTITION)
+    return int(max(2 * cores, min(wanted, ceiling)))
+
 
 def build_session(master: str | None = None, app_name: str = "moundkit",
                   shuffle_partitions: int | None = None,

@@ -53,3 +53,10 @@ def test_hot_pitcher_does_not_change_results(spark, sf_dir):
     feats = add_fastball_features(hot)
     assert feats.count() == pitches.count()
     assert "SortMergeJoin" not in _plan(feats)
+
+
+def test_shuffle_partitions_scale_with_input():
+    from moundkit.session import shuffle_partitions_for
+    assert shuffle_partitions_for(10 * 1024 ** 2, cores=8) == 16
+    assert shuffle_partitions_for(100 * 1024 ** 4, cores=4000) == 200_000
+    assert shuffle_partitions_for(1024 ** 4, cores=100) == 4096
