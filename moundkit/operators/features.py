@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundkit.functions.dates import season_text
-from moundkit.operators.joins import (DEFAULT_BROADCAST_ROWS, bounded_broadcast,
+from moundkit.operators.joins import (DEFAULT_BROADCAST_ROWS, broadcast_within,
                                       materialize_small)
 
 # Pitch types that count as fastballs when choosing the baseline pitch.
@@ -93,10 +93,15 @@ def pitcher_fallback(summary: DataFrame) -> DataFrame:
                  F.max("_max_ax").alias("max_ax")))
 
 
-def fastball_baselines(pitches: DataFrame, fastball_types: list[str] = FASTBALL_TYPES) -> tuple[DataFrame, DataFrame]:
-    """(primary fastball per pitcher-season, fallback maxima per pitcher) of ``pitches``."""
+def fastball_baselines(pitches: DataFrame, fastball_types: list[str] = FASTBALL_TYPES) -> tuple[DataFrame, DataFrame, int]:
+    """Primary fastball per pitcher-season and fallback maxima per pitcher of ``pitches``.
+
+    Also returns the row count of the written summary both come from; each
+    has at most that many rows.  Counting a written Parquet table reads only
+    its file footers.
+    """
     summary = materialize_small(pitch_group_summary(mirror_pitches(pitches)), "pitch-summary")
-    return primary_fastball(fastball_profile(summary, fastball_types)), pitcher_fallback(summary)
+    return primary_fastball(fastball_profile(summary, fastball_types)), pitcher_fallback(summary), summary.count()
 
 
 def add_fastball_features(pitches: DataFrame, fastball_types: list[str] = FASTBALL_TYPES,
@@ -108,10 +113,11 @@ def add_fastball_features(pitches: DataFrame, fastball_types: list[str] = FASTBA
     absolute ``ax_diff``.  Season matching uses the text season, so rows whose
     date does not start with a year still group and match as the text does.
     """
-    primary, fallback = fastball_baselines(pitches, fastball_types)
-    primary = bounded_broadcast(primary.withColumnRenamed("pitcher_id", "_p_pitcher")
-                                .withColumnRenamed("year", "_p_year"), max_broadcast_rows)
-    fallback = bounded_broadcast(fallback.withColumnRenamed("pitcher_id", "_f_pitcher"), max_broadcast_rows)
+    primary, fallback, summary_rows = fastball_baselines(pitches, fastball_types)
+    primary = broadcast_within(primary.withColumnRenamed("pitcher_id", "_p_pitcher")
+                               .withColumnRenamed("year", "_p_year"), summary_rows, max_broadcast_rows)
+    fallback = broadcast_within(fallback.withColumnRenamed("pitcher_id", "_f_pitcher"), summary_rows,
+                                max_broadcast_rows)
     mirrored = mirror_pitches(pitches)
     joined = (mirrored
               .join(primary, (mirrored["pitcher_id"] == primary["_p_pitcher"])

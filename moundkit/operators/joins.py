@@ -43,6 +43,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     return F.broadcast(df) if n <= bound else df
 
 
+def broadcast_within(df: DataFrame, row_bound: int, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                     max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` when a known upper bound on its rows fits the limits.
+
+    For tables derived from an already-counted table, such as per-pitcher
+    rows taken from a written per-(pitcher, season, type) summary, the
+    summary's count bounds them without running another job.
+    """
+    bound = min(max_rows, max_bytes // estimated_row_bytes(df.schema))
+    return F.broadcast(df) if row_bound <= bound else df
+
+
 def materialize_small(df: DataFrame, label: str = "summary") -> DataFrame:
     """Write a derived table to the shared work folder and read it back.
 

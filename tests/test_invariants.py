@@ -23,7 +23,8 @@ def test_features_keep_rows_and_survive_repartitioning(spark, odd_dir):
     cols = ["pitch_id", "year", "fastball_type", "speed_diff", "az_diff", "ax_diff"]
     shuffled = add_fastball_features(pitches.repartition(7, "pitch_type"))
     assert_same_rows(rows_of(shuffled, cols), rows_of(feats, cols))
-    primary, _ = fastball_baselines(pitches)
+    primary, _, bound = fastball_baselines(pitches)
+    assert primary.count() <= bound
     assert primary.count() == primary.select("pitcher_id", "year").distinct().count()
 
 
