@@ -26,6 +26,10 @@ RECOMMENDED_CONF = {
     # a join partition several times larger than the median is split.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    # Streaming state (seen games and payloads) lives in RocksDB, off the JVM
+    # heap, and is snapshotted into each query's checkpoint.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 # Bytes of input per shuffle partition when sizing shuffles for a dataset.
