@@ -81,6 +81,12 @@ class IngestReport:
     game_count: int
 
 
+def weekly_ingest_rows(spark: SparkSession, responses: DataFrame, execution_date: str) -> DataFrame:
+    """Games one weekly run publishes; the execution-date filter is pushed into the scan."""
+    runs = spark.createDataFrame([(execution_date,)], "execution_date string")
+    return sch.ingest_rows(sch.parse_responses(responses.where(F.col("execution_date") == execution_date)), runs)
+
+
 def run_weekly_ingest(spark: SparkSession, responses: DataFrame, execution_date: str, sink: str,
                       fmt: str = "parquet", options: dict[str, str] | None = None) -> IngestReport:
     """Publish the games of one weekly run and report its week and game count.
@@ -88,8 +94,7 @@ def run_weekly_ingest(spark: SparkSession, responses: DataFrame, execution_date:
     A rerun publishes the same games again (at-least-once); nothing is
     de-duplicated on the way out, readers handle repeats.
     """
-    runs = spark.createDataFrame([(execution_date,)], "execution_date string")
-    rows = sch.ingest_rows(sch.parse_responses(responses.where(F.col("execution_date") == execution_date)), runs)
+    rows = weekly_ingest_rows(spark, responses, execution_date)
     count = publish(rows, sink, fmt=fmt, options=options, partition_by="execution_date" if fmt != "kafka" else None)
     day = F.to_date(F.lit(execution_date))
     bounds = spark.range(1).select(F.date_format(F.date_sub(day, 7), "yyyy-MM-dd").alias("s"),
@@ -103,10 +108,8 @@ def weekly_game_ingest(spark: SparkSession, data_dir: str, execution_date: str |
     """Games one weekly run publishes (default: the newest run), published to a topic folder."""
     responses = read_table(spark, data_dir, "schedule_responses")
     d = execution_date or latest_execution_date(sch.parse_responses(responses))
-    runs = spark.createDataFrame([(d,)], "execution_date string")
-    rows = sch.ingest_rows(sch.parse_responses(responses.where(F.col("execution_date") == d)), runs)
     run_weekly_ingest(spark, responses, d, new_work_dir(spark, "game-topic"))
-    return rows.select("game_pk", "schedule_date", "value")
+    return weekly_ingest_rows(spark, responses, d).select("game_pk", "schedule_date", "value")
 
 
 def catchup_runs(spark: SparkSession, parsed: DataFrame, first: str | None, last: str | None) -> DataFrame:
