@@ -64,3 +64,28 @@ def test_hand_computed_labels(spark):
                    4: ("Automatic Ball", None), 5: ("Ball", None)}
     report = {(r.play_description, r.balls): r.pitches for r in unlabelled_pitches(labelled).collect()}
     assert report == {("Automatic Ball", 0): 1, ("ball", None): 1}
+
+
+def test_sql_function_equals_column_mapping(spark):
+    from moundkit.functions.descriptions import (DESCRIPTION_CLASSES, register_description_function,
+                                                 standardize_description)
+    texts = list(DESCRIPTION_CLASSES) + ["ball", "Foul ", " Swinging Strike", "In play, out(s)", "", None,
+                                         "Intent Ball", "it's"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    name = register_description_function(spark)
+    df.createOrReplaceTempView("description_texts")
+    by_sql = {r.t: r.s for r in spark.sql(f"SELECT t, {name}(t) AS s FROM description_texts").collect()}
+    by_col = {r.t: r.s for r in df.select("t", standardize_description("t").alias("s")).collect()}
+    assert by_sql == by_col
+    assert by_col["Foul Tip"] == "swinging_strike" and by_col["Foul "] == "Foul " and by_col[None] is None
+
+
+def test_quarantine_report_counts_add_up(spark, sf_dir, scratch):
+    from moundkit.operators.cleaning import quarantine_pitches
+    from moundkit.sources.tables import read_table
+    pitches = read_table(spark, sf_dir, "pitches")
+    report = quarantine_pitches(pitches, f"{scratch}/quarantine")
+    written = spark.read.parquet(report.folder)
+    assert report.quarantined_rows == written.count()
+    assert report.valid_rows + report.quarantined_rows == pitches.count()
+    assert set(written.columns) == set(pitches.columns) | {"reason"}
