@@ -74,3 +74,22 @@ def test_pitch_stream_restart_processes_each_file_once(spark, sf_dir, scratch):
             stream = pitch_files.stream_pitch_files(spark, landing, options={"recursiveFileLookup": "true"})
             pitch_files.label_pitch_stream(stream, rv, sink, ck).awaitTermination()
     assert_same_rows(rows_of(spark.read.parquet(sink)), rows_of(P.pitch_labels(spark, sf_dir)))
+
+
+def test_dedup_stream_keeps_earliest_copy_across_restarts(spark, sf_dir, scratch):
+    messages = read_table(spark, sf_dir, "game_messages")
+    # Copies made up for the test: every message is published again one hour earlier, landing later.
+    late = messages.withColumn("timestamp", F.col("timestamp") - F.expr("INTERVAL 1 HOUR")) \
+        .withColumn("offset", F.col("offset") + 100000)
+    landing = os.path.join(scratch, "landing")
+    root, ck = os.path.join(scratch, "firsts"), os.path.join(scratch, "firsts-ck")
+    opts = {"recursiveFileLookup": "true"}
+    for i, part in enumerate([messages, late]):
+        _land(part, landing, f"part-{i}")
+        for _ in range(2):
+            firsts = topic.first_copies(stream_topic(spark, landing, options=opts))
+            topic.upsert_first_copies(firsts, root, ck).awaitTermination()
+    got = topic.first_copy_rows(topic.read_first_copies(spark, root))
+    nonempty = late.where(F.col("value").isNotNull() & (F.octet_length("value") > 0))
+    assert got.count() == nonempty.select("value").distinct().count()
+    assert got.where(F.col("offset") < 100000).count() == 0
