@@ -28,19 +28,26 @@ def estimated_row_bytes(schema: T.StructType) -> int:
     return size
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast only if it provably fits the row and byte bounds.
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                   max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``df`` provably fits the row and byte bounds of a broadcast.
 
     The row bound is the smaller of ``max_rows`` and ``max_bytes`` divided by
     the estimated row width.  The count stops after bound + 1 rows, so
-    checking a large side is cheap.  Beyond the bound the side is returned
-    unmarked and Spark plans a shuffle join, with adaptive execution
-    splitting skewed partitions.
+    checking a large side is cheap.
     """
     bound = min(max_rows, max_bytes // estimated_row_bytes(df.schema))
-    n = df.limit(bound + 1).count()
-    return F.broadcast(df) if n <= bound else df
+    return df.limit(bound + 1).count() <= bound
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if it provably fits the row and byte bounds.
+
+    Beyond the bound the side is returned unmarked and Spark plans a shuffle
+    join, with adaptive execution splitting skewed partitions.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
 def broadcast_within(df: DataFrame, row_bound: int, max_rows: int = DEFAULT_BROADCAST_ROWS,

@@ -60,3 +60,12 @@ def test_shuffle_partitions_scale_with_input():
     assert shuffle_partitions_for(10 * 1024 ** 2, cores=8) == 16
     assert shuffle_partitions_for(100 * 1024 ** 4, cores=4000) == 200_000
     assert shuffle_partitions_for(1024 ** 4, cores=100) == 4096
+
+
+def test_dedup_both_paths_agree(spark, odd_dir):
+    from moundkit.operators.cleaning import dedup_pitches
+    pitches = read_table(spark, odd_dir, "pitches")
+    light = dedup_pitches(pitches)
+    full = dedup_pitches(pitches, max_broadcast_rows=0)
+    assert_same_rows(rows_of(light), rows_of(full))
+    assert light.count() == pitches.select("pitch_id").distinct().count()
