@@ -114,7 +114,8 @@ def with_split(rows: DataFrame, seed: int = 42, key: str = "pitch_id") -> DataFr
     return rows.withColumn("split", split_column(key, seed))
 
 
-def build_pipeline(settings: GBTSettings = GBTSettings()) -> Pipeline:
+def build_pipeline(settings: GBTSettings | None = None) -> Pipeline:
+    settings = settings or GBTSettings()
     assembler = VectorAssembler(inputCols=settings.features, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="target", predictionCol="prediction",
                        maxIter=settings.max_iter, maxDepth=settings.max_depth, maxBins=settings.max_bins,
@@ -127,7 +128,7 @@ def assemble(rows: DataFrame, features: list[str] = MODEL_FEATURES) -> DataFrame
     return VectorAssembler(inputCols=features, outputCol="features").transform(rows)
 
 
-def fit(train: DataFrame, settings: GBTSettings = GBTSettings()) -> PipelineModel:
+def fit(train: DataFrame, settings: GBTSettings | None = None) -> PipelineModel:
     return build_pipeline(settings).fit(train)
 
 
