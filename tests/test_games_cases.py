@@ -138,3 +138,15 @@ def test_encoded_values_decode_to_the_same_object(spark, sf_dir):
 
     encoded = sorted(canonical(bytes(r.value).decode("utf-8")) for r in sch.encode_games(games).collect())
     assert encoded == sorted(canonical(r.game_json) for r in games.collect())
+
+
+def test_mistyped_fields_leave_siblings(spark):
+    # Invented payloads for the test.
+    values = ['{"gamePk": "x", "gameDate": "2024-05-01T18:00:00Z", "teams": {"home": {"team": {"id": 7, "name": "Ölm"}}}}',
+              '{"gamePk": 3000000000, "gameDate": "2024-05-02T18:00:00Z", "teams": {"away": {"team": {"id": "q", "name": "Arv"}}}}',
+              '{"gamePk": 5, "gameDate": 20240503}']
+    rows = {r.offset: r for r in msg.parse_topic(_messages(spark, values)).collect()}
+    assert rows[0].gamePk is None and rows[0].gameDate == "2024-05-01T18:00:00Z"
+    assert rows[0].teams.home.team.id == 7 and rows[0].teams.home.team.name == "Ölm"
+    assert rows[1].gamePk is None and rows[1].teams.away.team.id is None and rows[1].teams.away.team.name == "Arv"
+    assert rows[2].gamePk == 5
