@@ -63,7 +63,7 @@ class QuarantineReport:
 
 
 def quarantine_pitches(pitches: DataFrame, folder: str, fmt: str = "parquet") -> QuarantineReport:
-    """Write failing rows unchanged, with their reason, to ``folder``.
+    """Write failing rows unchanged, with their reason, to ``folder`` (which must not exist yet).
 
     Valid and quarantined rows are counted while the folder is written (an
     observation on the same pass), so the input is scanned once.
@@ -72,7 +72,7 @@ def quarantine_pitches(pitches: DataFrame, folder: str, fmt: str = "parquet") ->
     obs = Observation("pitch_quarantine")
     observed = tagged.observe(obs, F.count(F.lit(1)).alias("rows"),
                               F.count("reason").alias("quarantined"))
-    observed.where(F.col("reason").isNotNull()).write.mode("overwrite").format(fmt).save(folder)
+    observed.where(F.col("reason").isNotNull()).write.format(fmt).save(folder)
     metrics = obs.get
     report = QuarantineReport(valid_rows=metrics["rows"] - metrics["quarantined"],
                               quarantined_rows=metrics["quarantined"], folder=folder)

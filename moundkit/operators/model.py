@@ -73,7 +73,7 @@ class ModelInput:
 
 def materialize_model_input(labelled: DataFrame, folder: str,
                             features: list[str] = MODEL_FEATURES) -> ModelInput:
-    """Write the model rows to ``folder`` and count the rows dropped for missing values.
+    """Write the model rows to ``folder`` (new) and count the rows dropped for missing values.
 
     Training makes many passes over its input, so it is written once to shared
     storage (which also cuts the lineage: a lost executor re-reads files
@@ -84,7 +84,7 @@ def materialize_model_input(labelled: DataFrame, folder: str,
     tagged = labelled.withColumn("_usable", usable_row(features))
     observed = tagged.observe(obs, F.count(F.lit(1)).alias("rows"),
                               F.count(F.when(F.col("_usable"), 1)).alias("kept"))
-    observed.where(F.col("_usable")).select(*CARRIED, *features, "target").write.mode("overwrite").parquet(folder)
+    observed.where(F.col("_usable")).select(*CARRIED, *features, "target").write.parquet(folder)
     m = obs.get
     dropped = m["rows"] - m["kept"]
     log.info("model input: %d rows kept, %d dropped for null or NaN values", m["kept"], dropped)

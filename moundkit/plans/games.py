@@ -156,7 +156,7 @@ def game_topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic messages that cannot become a game, written aside with the reason."""
     folder = new_work_dir(spark, "message-quarantine")
-    msg.quarantined_messages(_messages(spark, data_dir)).write.mode("overwrite").parquet(folder)
+    msg.quarantined_messages(_messages(spark, data_dir)).write.parquet(folder)
     return spark.read.parquet(folder).select("partition", "offset", "reason")
 
 

@@ -33,14 +33,18 @@ def pitching_rows(labelled_features: DataFrame) -> DataFrame:
 
 def load_pitching_table(spark: SparkSession, labelled_features: DataFrame, table: str, work_dir: str,
                         jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None) -> DataFrame:
-    """Write the pitching rows with ids 1..N to a folder, or to a database table over JDBC."""
+    """Write the pitching rows with ids 1..N to a new folder, or append them to a JDBC table.
+
+    ``work_dir`` holds the staged rows; neither it nor ``table`` may exist
+    yet, so a load never removes earlier data.
+    """
     staged = f"{work_dir}/pitching-staged"
-    pitching_rows(labelled_features).write.mode("overwrite").parquet(staged)
+    pitching_rows(labelled_features).write.parquet(staged)
     with_ids = with_dense_ids(spark.read.parquet(staged)).select("id", *PITCHING_COLUMNS)
     if jdbc_url:
         with_ids.write.mode("append").jdbc(jdbc_url, table, properties=jdbc_properties or {})
         return spark.read.jdbc(jdbc_url, table, properties=jdbc_properties or {})
-    with_ids.write.mode("overwrite").parquet(table)
+    with_ids.write.parquet(table)
     return spark.read.parquet(table)
 
 
