@@ -18,6 +18,7 @@ def _pitches(spark, rows):
 
 
 def test_hand_computed_features(spark):
+    # Pitches made up for the test, with hand-computed expectations.
     rows = [
         (1, 1, "2024-04-01", "R", "FF", 96.0, -8.0, -14.0, -2.0),
         (2, 1, "2024-04-01", "R", "FF", 94.0, -10.0, -16.0, -2.0),
@@ -49,6 +50,7 @@ def test_hand_computed_features(spark):
 
 
 def test_hand_computed_labels(spark):
+    # Pitches and run values made up for the test.
     pitches = _pitches(spark, [(i, 1, "2024-04-01", "R", "FF", 90.0, 0.0, 0.0, 0.0) for i in range(1, 6)])
     extra = spark.createDataFrame(
         [(1, "home_run", "In play, run(s)", 0, 0), (2, "single", "In play, no out", 1, 0), (3, None, "Foul Tip", 0, 2),

@@ -28,12 +28,13 @@ def _body(*dates):
 
 
 def test_scan_and_explode_awkward_bodies(spark):
+    # Responses made up for the test, including a 503 and a cut-off body.
     good = _body({"date": "2024-02-27", "games": [GAME_A]}, {"date": "2024-03-03", "games": [GAME_B]}, {},
                  {"date": "2024-03-01", "games": None})
     df = _responses(spark, [
         ("2024-03-04", 200, good),
         ("2024-03-04", 503, good),
-        ("2024-03-04", 200, good[:40]),          # cut off mid-JSON
+        ("2024-03-04", 200, good[:40]),
         ("2024-03-04", 200, "{}"),
         ("2024-03-04", 200, '{"dates": []}'),
         ("2024-03-04", 200, '{"dates": [{}]}'),
@@ -49,6 +50,7 @@ def test_scan_and_explode_awkward_bodies(spark):
 
 
 def test_week_and_ingest_pick_latest_usable_response(spark):
+    # Responses made up for the test: a usable one, a cut-off retry and a 503.
     week = _body({"date": "2024-02-25", "games": [GAME_B]}, {"date": "2024-02-27", "games": [GAME_A]})
     df = _responses(spark, [("2024-03-04", 200, week), ("2024-03-04", 200, week[:30]), ("2024-03-04", 503, "{}")])
     runs = spark.createDataFrame([("2024-03-04",), ("2024-03-11",)], "execution_date string")
@@ -75,6 +77,7 @@ def _messages(spark, values):
 
 
 def test_message_validation_and_parsing(spark):
+    # Payloads made up for the test, several deliberately broken.
     a = json.dumps(GAME_A, ensure_ascii=False)
     values = [a, "{bad", "", None, '{"gamePk": "x"}', '{"gamePk": 3000000000}', '{"GamePK": 11}', a[:60],
               b"\xff\xfe{}", a]
