@@ -1,4 +1,4 @@
-"""Command-line entry for the weekly jobs."""
+"""Command-line entry for the weekly jobs and the streaming jobs."""
 
 from __future__ import annotations
 
@@ -10,44 +10,89 @@ from moundkit.plans.games import catchup_runs, run_weekly_ingest
 from moundkit.plans.model import run_weekly_model_job
 from moundkit.session import build_session
 from moundkit.sources.tables import read_table
-from moundkit.sources.topic import publish
+from moundkit.sources.topic import publish, stream_topic
+from moundkit.streaming import pitch_files, topic
+
+STREAM_JOBS = ["topic-landing", "game-state", "weekly-counts", "payload-dedup", "pitch-labels"]
+
+
+def _ingest(spark, args) -> None:
+    responses = read_table(spark, args.data_dir, "schedule_responses")
+    report = run_weekly_ingest(spark, responses, args.date, args.sink, fmt=args.format)
+    print(f"{report.start_date} ~ {report.end_date}: {report.game_count} games")
+
+
+def _model(spark, args) -> None:
+    for r in run_weekly_model_job(spark, args.data_dir, [args.date], args.out):
+        print(f"{r.execution_date}: {r.start_date} ~ {r.end_date}, test RMSE {r.rmse}, "
+              f"{r.dropped_rows} rows dropped")
+
+
+def _stream(spark, args) -> None:
+    trigger = {"availableNow": True} if args.available_now else {"processingTime": args.every}
+    out, ck = f"{args.out}/table", f"{args.out}/checkpoint"
+    if args.job == "pitch-labels":
+        stream = pitch_files.stream_pitch_files(spark, args.source, fmt=args.format)
+        query = pitch_files.label_pitch_stream(stream, read_table(spark, args.data_dir, "run_values"), out, ck, trigger)
+    else:
+        stream = stream_topic(spark, args.source, fmt=args.format)
+        if args.job == "topic-landing":
+            query = topic.land_parsed_games(stream, out, ck, trigger)
+        elif args.job == "game-state":
+            query = topic.upsert_game_state(stream, out, ck, trigger)
+        elif args.job == "weekly-counts":
+            query = topic.write_complete_counts(topic.weekly_distinct_games(stream), out, ck, trigger)
+        else:
+            query = topic.upsert_first_copies(topic.first_copies(stream), out, ck, trigger)
+    query.awaitTermination()
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="moundkit", description="Weekly baseball data jobs on Spark.")
-    sub = parser.add_subparsers(dest="job", required=True)
+    sub = parser.add_subparsers(dest="command", required=True)
     ingest = sub.add_parser("weekly-ingest", help="publish the games of one weekly run")
-    ingest.add_argument("--date", required=True)
     catch = sub.add_parser("weekly-catchup", help="publish the games of every Monday in a range")
     catch.add_argument("--first", default="2022-05-02")
     catch.add_argument("--last", default=None)
-    for p in (ingest, catch):
+    model = sub.add_parser("weekly-model", help="label, featurize, fit, score and write one weekly run")
+    weekly = sub.add_parser("weekly", help="the weekly run: publish the week's games, then the model job")
+    for p in (ingest, weekly):
+        p.add_argument("--date", required=True)
+    model.add_argument("--date", required=True)
+    for p in (ingest, catch, weekly):
         p.add_argument("--sink", required=True, help="topic folder, or the topic name with --format kafka")
         p.add_argument("--format", default="parquet")
-    weekly = sub.add_parser("weekly-model", help="label, featurize, fit, score and write one weekly run")
-    weekly.add_argument("--date", required=True)
-    weekly.add_argument("--out", required=True)
-    for p in (ingest, catch, weekly):
+    for p in (model, weekly):
+        p.add_argument("--out", required=True)
+    stream = sub.add_parser("stream", help="run a streaming job")
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--source", required=True, help="topic name (kafka), topic folder, or pitch export folder")
+    stream.add_argument("--format", default="parquet")
+    stream.add_argument("--out", required=True, help="folder for the job's table and checkpoint")
+    stream.add_argument("--every", default="1 minute", help="trigger interval")
+    stream.add_argument("--available-now", action="store_true", help="process what is there, then stop")
+    for p in (ingest, catch, model, weekly, stream):
         p.add_argument("--data-dir", required=True)
         p.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = build_session(args.master)
-    if args.job == "weekly-ingest":
-        responses = read_table(spark, args.data_dir, "schedule_responses")
-        report = run_weekly_ingest(spark, responses, args.date, args.sink, fmt=args.format)
-        print(f"{report.start_date} ~ {report.end_date}: {report.game_count} games")
-    elif args.job == "weekly-catchup":
+    if args.command == "weekly-ingest":
+        _ingest(spark, args)
+    elif args.command == "weekly-catchup":
         parsed = parse_responses(read_table(spark, args.data_dir, "schedule_responses"))
         runs = catchup_runs(spark, parsed, args.first, args.last)
         rows = ingest_rows(parsed, runs)
         publish(rows, args.sink, fmt=args.format, partition_by="execution_date" if args.format != "kafka" else None)
         for r in game_count_per_run(rows, runs).orderBy("execution_date").collect():
             print(f"{r['execution_date']}: {r['start_date']} ~ {r['end_date']}: {r['game_count']} games")
+    elif args.command == "weekly-model":
+        _model(spark, args)
+    elif args.command == "weekly":
+        _ingest(spark, args)
+        _model(spark, args)
     else:
-        for r in run_weekly_model_job(spark, args.data_dir, [args.date], args.out):
-            print(f"{r.execution_date}: {r.start_date} ~ {r.end_date}, test RMSE {r.rmse}, "
-                  f"{r.dropped_rows} rows dropped")
+        _stream(spark, args)
 
 
 if __name__ == "__main__":
