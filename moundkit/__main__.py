@@ -16,9 +16,13 @@ from moundkit.streaming import pitch_files, topic
 STREAM_JOBS = ["topic-landing", "game-state", "weekly-counts", "payload-dedup", "pitch-labels"]
 
 
+def _options(args) -> dict[str, str]:
+    return dict(o.split("=", 1) for o in args.option)
+
+
 def _ingest(spark, args) -> None:
     responses = read_table(spark, args.data_dir, "schedule_responses")
-    report = run_weekly_ingest(spark, responses, args.date, args.sink, fmt=args.format)
+    report = run_weekly_ingest(spark, responses, args.date, args.sink, fmt=args.format, options=_options(args))
     print(f"{report.start_date} ~ {report.end_date}: {report.game_count} games")
 
 
@@ -32,10 +36,10 @@ def _stream(spark, args) -> None:
     trigger = {"availableNow": True} if args.available_now else {"processingTime": args.every}
     out, ck = f"{args.out}/table", f"{args.out}/checkpoint"
     if args.job == "pitch-labels":
-        stream = pitch_files.stream_pitch_files(spark, args.source, fmt=args.format)
+        stream = pitch_files.stream_pitch_files(spark, args.source, fmt=args.format, options=_options(args))
         query = pitch_files.label_pitch_stream(stream, read_table(spark, args.data_dir, "run_values"), out, ck, trigger)
     else:
-        stream = stream_topic(spark, args.source, fmt=args.format)
+        stream = stream_topic(spark, args.source, fmt=args.format, options=_options(args))
         if args.job == "topic-landing":
             query = topic.land_parsed_games(stream, out, ck, trigger)
         elif args.job == "game-state":
@@ -74,6 +78,8 @@ def main(argv: list[str] | None = None) -> None:
     for p in (ingest, catch, model, weekly, stream):
         p.add_argument("--data-dir", required=True)
         p.add_argument("--master", default=None)
+        p.add_argument("--option", action="append", default=[],
+                       help="source or sink option KEY=VALUE, e.g. kafka.bootstrap.servers=host:9092")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = build_session(args.master)
@@ -83,7 +89,8 @@ def main(argv: list[str] | None = None) -> None:
         parsed = parse_responses(read_table(spark, args.data_dir, "schedule_responses"))
         runs = catchup_runs(spark, parsed, args.first, args.last)
         rows = ingest_rows(parsed, runs)
-        publish(rows, args.sink, fmt=args.format, partition_by="execution_date" if args.format != "kafka" else None)
+        publish(rows, args.sink, fmt=args.format, options=_options(args),
+                partition_by="execution_date" if args.format != "kafka" else None)
         for r in game_count_per_run(rows, runs).orderBy("execution_date").collect():
             print(f"{r['execution_date']}: {r['start_date']} ~ {r['end_date']}: {r['game_count']} games")
     elif args.command == "weekly-model":
