@@ -54,7 +54,7 @@ def games_in_week(spark: SparkSession, data_dir: str, execution_date: str | None
     parsed = _parsed(spark, data_dir)
     d = execution_date or latest_execution_date(parsed)
     games = sch.explode_games(parsed).select("response_id", "schedule_date", "game_pk", "game_json")
-    return sch.games_in_week(games, d) if d else games.limit(0)
+    return sch.games_in_week(games, d) if d else games.where(F.lit(False))
 
 
 def week_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
