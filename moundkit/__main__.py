@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 
-from moundkit.operators.schedule import game_count_per_run, ingest_rows, parse_responses
+from moundkit.operators.schedule import game_count_per_run, ingest_rows
 from moundkit.plans.games import catchup_runs, run_weekly_ingest
 from moundkit.plans.model import run_weekly_model_job
 from moundkit.session import build_session
@@ -86,9 +86,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "weekly-ingest":
         _ingest(spark, args)
     elif args.command == "weekly-catchup":
-        parsed = parse_responses(read_table(spark, args.data_dir, "schedule_responses"))
-        runs = catchup_runs(spark, parsed, args.first, args.last)
-        rows = ingest_rows(parsed, runs)
+        responses = read_table(spark, args.data_dir, "schedule_responses")
+        runs = catchup_runs(spark, responses, args.first, args.last)
+        rows = ingest_rows(responses, runs)
         publish(rows, args.sink, fmt=args.format, options=_options(args),
                 partition_by="execution_date" if args.format != "kafka" else None)
         for r in game_count_per_run(rows, runs).orderBy("execution_date").collect():

@@ -18,11 +18,20 @@ from moundkit.schemas import SCHEDULE_BODY_SCHEMA
 OK_STATUS = 200
 
 
+def with_validity(responses: DataFrame) -> DataFrame:
+    """Add ``valid``: HTTP 200 and a body that parses as one JSON object."""
+    valid = (F.col("status_code") == OK_STATUS) & is_json_object(F.col("body"))
+    return responses.withColumn("valid", F.coalesce(valid, F.lit(False)))
+
+
+def with_parsed_body(responses: DataFrame) -> DataFrame:
+    """Add ``parsed``: the body read with the declared schema, for valid responses."""
+    return responses.withColumn("parsed", F.when(F.col("valid"), F.from_json("body", SCHEDULE_BODY_SCHEMA)))
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``valid`` (HTTP 200 and a JSON-object body) and the parsed ``parsed`` body."""
-    valid = (F.col("status_code") == OK_STATUS) & is_json_object(F.col("body"))
-    return (responses.withColumn("valid", F.coalesce(valid, F.lit(False)))
-            .withColumn("parsed", F.when(F.col("valid"), F.from_json("body", SCHEDULE_BODY_SCHEMA))))
+    return with_parsed_body(with_validity(responses))
 
 
 def scan_summary(parsed: DataFrame) -> DataFrame:
@@ -88,15 +97,16 @@ def run_dates(first: Column, last: Column) -> Column:
     return F.explode(F.transform(mondays_between(first, last), lambda m: as_text(m)))
 
 
-def ingest_rows(parsed: DataFrame, runs: DataFrame) -> DataFrame:
+def ingest_rows(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Games each weekly run publishes: entries of its latest usable response in its week.
 
-    ``runs`` holds one ``execution_date`` text per run; it is small (one row per
-    run) and is broadcast to pick the responses, which are read with their
-    execution-date filter pushed into the scan when a single run is asked.
+    ``runs`` holds one ``execution_date`` text per run; it is bounded by the
+    weeks of the requested range and is broadcast to keep only the responses
+    of those runs.  Only the latest usable attempt of each run has its body
+    parsed into games; other weeks and superseded attempts are dropped first.
     """
-    wanted = parsed.join(F.broadcast(runs.select("execution_date").distinct()), "execution_date", "left_semi")
-    latest = latest_usable(wanted)
+    wanted = responses.join(F.broadcast(runs.select("execution_date").distinct()), "execution_date", "left_semi")
+    latest = with_parsed_body(latest_usable(with_validity(wanted)))
     games = explode_games(latest, keep=["execution_date"])
     run_day = strict_date("execution_date")
     return (games.where(F.coalesce(in_week_of(F.col("schedule_date"), run_day), F.lit(False)))

@@ -84,7 +84,7 @@ class IngestReport:
 def weekly_ingest_rows(spark: SparkSession, responses: DataFrame, execution_date: str) -> DataFrame:
     """Games one weekly run publishes; the execution-date filter is pushed into the scan."""
     runs = spark.createDataFrame([(execution_date,)], "execution_date string")
-    return sch.ingest_rows(sch.parse_responses(responses.where(F.col("execution_date") == execution_date)), runs)
+    return sch.ingest_rows(responses.where(F.col("execution_date") == execution_date), runs)
 
 
 def run_weekly_ingest(spark: SparkSession, responses: DataFrame, execution_date: str, sink: str,
@@ -112,9 +112,9 @@ def weekly_game_ingest(spark: SparkSession, data_dir: str, execution_date: str |
     return weekly_ingest_rows(spark, responses, d).select("game_pk", "schedule_date", "value")
 
 
-def catchup_runs(spark: SparkSession, parsed: DataFrame, first: str | None, last: str | None) -> DataFrame:
+def catchup_runs(spark: SparkSession, responses: DataFrame, first: str | None, last: str | None) -> DataFrame:
     """Mondays of a catch-up range; an open end is taken from the landed responses."""
-    bounds = parsed.agg(F.min(strict_date("execution_date")).alias("lo"),
+    bounds = responses.agg(F.min(strict_date("execution_date")).alias("lo"),
                         F.max(strict_date("execution_date")).alias("hi"))
     lo = F.to_date(F.lit(first)) if first else F.col("lo")
     hi = F.to_date(F.lit(last)) if last else F.col("hi")
@@ -128,10 +128,10 @@ def weekly_game_catchup(spark: SparkSession, data_dir: str, first: str = CATCHUP
     Messages go to the topic folder partitioned by run, so a single week can be
     re-run alone later without touching the others.
     """
-    parsed = _parsed(spark, data_dir)
-    runs = catchup_runs(spark, parsed, first, last)
+    responses = read_table(spark, data_dir, "schedule_responses")
+    runs = catchup_runs(spark, responses, first, last)
     # The game rows are published and then counted per run: parse the bodies once.
-    rows = sch.ingest_rows(parsed, runs).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = sch.ingest_rows(responses, runs).persist(StorageLevel.MEMORY_AND_DISK)
     publish(rows, new_work_dir(spark, "game-topic"), partition_by="execution_date")
     for r in sch.game_count_per_run(rows, runs).collect():
         log.info("catch-up run %s: %d games", r["execution_date"], r["game_count"])
@@ -141,9 +141,9 @@ def weekly_game_catchup(spark: SparkSession, data_dir: str, first: str = CATCHUP
 def weekly_game_count(spark: SparkSession, data_dir: str, first: str | None = None,
                       last: str | None = None) -> DataFrame:
     """Games each weekly run publishes, for every Monday in the range, empty weeks as 0."""
-    parsed = _parsed(spark, data_dir)
-    runs = catchup_runs(spark, parsed, first, last)
-    return sch.game_count_per_run(sch.ingest_rows(parsed, runs), runs)
+    responses = read_table(spark, data_dir, "schedule_responses")
+    runs = catchup_runs(spark, responses, first, last)
+    return sch.game_count_per_run(sch.ingest_rows(responses, runs), runs)
 
 
 # --- game topic -------------------------------------------------------------------

@@ -54,8 +54,7 @@ def test_week_and_ingest_pick_latest_usable_response(spark):
     week = _body({"date": "2024-02-25", "games": [GAME_B]}, {"date": "2024-02-27", "games": [GAME_A]})
     df = _responses(spark, [("2024-03-04", 200, week), ("2024-03-04", 200, week[:30]), ("2024-03-04", 503, "{}")])
     runs = spark.createDataFrame([("2024-03-04",), ("2024-03-11",)], "execution_date string")
-    parsed = sch.parse_responses(df)
-    rows = sch.ingest_rows(parsed, runs)
+    rows = sch.ingest_rows(df, runs)
     # the first response is the only usable one; the 2024-02-25 entry is outside the week
     assert [(r.execution_date, r.game_pk, r.schedule_date) for r in rows.collect()] == [("2024-03-04", 11, "2024-02-27")]
     counts = {r.execution_date: (r.start_date, r.end_date, r.game_count) for r in sch.game_count_per_run(rows, runs).collect()}
@@ -114,8 +113,7 @@ def test_published_messages_read_back_as_the_schedule_games(spark, sf_dir, scrat
     from moundkit.sources.topic import read_topic
 
     responses = read_table(spark, sf_dir, "schedule_responses")
-    parsed = sch.parse_responses(responses)
-    latest = parsed.where("valid").agg(F.max("execution_date")).first()[0]
+    latest = sch.parse_responses(responses).where("valid").agg(F.max("execution_date")).first()[0]
     sink = f"{scratch}/topic"
     report = run_weekly_ingest(spark, responses, latest, sink)
     again = run_weekly_ingest(spark, responses, latest, sink)      # a rerun publishes again
@@ -127,7 +125,7 @@ def test_published_messages_read_back_as_the_schedule_games(spark, sf_dir, scrat
     expected = [(g.game_pk, json.loads(g.value).get("gameDate"),
                  json.loads(g.value)["teams"]["home"]["team"]["id"], json.loads(g.value)["teams"]["home"]["team"]["name"],
                  json.loads(g.value)["teams"]["away"]["team"]["name"])
-                for g in sch.ingest_rows(parsed, runs).collect()]
+                for g in sch.ingest_rows(responses, runs).collect()]
     assert got == sorted(expected * 2)
 
 
