@@ -81,3 +81,37 @@ def test_labels_equal_brute_force(spark, pitches, run_values):
     got = sorted(((r.pitch_id, r.delta_run_exp, r.delta_run_exp_des, r.target)
                   for r in label_pitches(full, rv).collect()), key=lambda r: tuple((x is None, x) for x in r))
     assert got == _brute_force(rows, run_values)
+
+
+def _features_case(spark, tmp, rows):
+    import duckdb
+    from moundkit.plans.pitches import PITCH_FEATURES_SQL
+    df = spark.createDataFrame(rows, "pitch_id long, pitcher_id long, game_date string, pitcher_hand string, "
+                                     "pitch_type string, start_speed double, ax double, az double, x0 double")
+    full = df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in PITCH_SCHEMA.fields])
+    path = os.path.join(tmp, "pitches.parquet")
+    full.write.mode("overwrite").parquet(path)
+    got = rows_of(add_fastball_features(spark.read.schema(PITCH_SCHEMA).parquet(path)).select(
+        "pitch_id", "year", "fastball_type", "fastball_count", "avg_fastball_speed", "speed_diff", "az_diff", "ax_diff"))
+    con = duckdb.connect()
+    con.execute(f"CREATE TABLE pitches AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    cols = ["pitch_id", "year", "fastball_type", "fastball_count", "avg_fastball_speed", "speed_diff", "az_diff", "ax_diff"]
+    from tests.conftest import sql_rows
+    assert_same_rows(got, sql_rows(con, PITCH_FEATURES_SQL, cols))
+
+
+values = st.one_of(st.none(), st.just(float("nan")), st.sampled_from([90.0, 92.0, 95.5, 0.0, -3.0]))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(
+    st.sampled_from([1, 2, 3, None]),
+    st.sampled_from(["2023-04-01", "2024-05-02", "04/05/2024", "", None]),
+    st.sampled_from(["L", "R", "S", None]),
+    st.sampled_from(["FF", "SI", "FC", "SL", None]),
+    values, values, values, values), min_size=1, max_size=25))
+def test_features_equal_reference_sql_on_generated_pitches(spark, rows):
+    # Pitches generated for the test: ties, nulls, NaN, odd hands and malformed dates.
+    import tempfile
+    _features_case(spark, tempfile.mkdtemp(prefix="run-"), [(i, *r) for i, r in enumerate(rows)])
