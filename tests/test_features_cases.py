@@ -31,6 +31,10 @@ def test_hand_computed_features(spark):
         (9, None, "2024-04-03", "R", "CU", 80.0, 1.0, -30.0, 1.0),
         (10, 4, "04/05/2024", "R", "FF", 90.0, 1.0, -15.0, 1.0),
         (11, 5, "2024-04-06", "R", "FF", float("nan"), 1.0, -15.0, 1.0),
+        (12, 6, "2024-04-07", "R", "SI", 92.0, 1.0, -15.0, 1.0),
+        (13, 6, "2024-04-07", "R", "FF", 92.0, 3.0, -17.0, 1.0),
+        (14, 7, "2024-04-08", "R", "FF", None, 1.0, -15.0, 1.0),
+        (15, 7, "2023-04-08", "R", "SL", 84.0, 2.0, -30.0, 1.0),
     ]
     got = {r.pitch_id: r for r in add_fastball_features(_pitches(spark, rows)).collect()}
     expect = {  # pitch: (year, ax, x0, speed_diff, az_diff, ax_diff)
@@ -46,6 +50,10 @@ def test_hand_computed_features(spark):
     assert got[8].fastball_type is None          # no fastball: fallback maxima
     assert got[10].fastball_type == "FF"         # malformed date still groups by its text season
     assert math.isnan(got[11].speed_diff)        # NaN spreads through the mean
+    assert got[12].fastball_type == "FF"         # full tie on count and speed: smallest type
+    assert got[12].speed_diff == 0.0 and got[12].ax_diff == 2.0
+    assert got[14].fastball_type == "FF" and got[14].avg_fastball_speed == 84.0   # all-null speeds fall back
+    assert got[14].avg_fastball_az == -15.0
     assert len(got) == len(rows)
 
 
