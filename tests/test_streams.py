@@ -93,3 +93,12 @@ def test_dedup_stream_keeps_earliest_copy_across_restarts(spark, sf_dir, scratch
     nonempty = late.where(F.col("value").isNotNull() & (F.octet_length("value") > 0))
     assert got.count() == nonempty.select("value").distinct().count()
     assert got.where(F.col("offset") < 100000).count() == 0
+
+
+def test_streams_over_an_empty_folder_give_no_rows(spark, scratch):
+    empty = os.path.join(scratch, "empty")
+    os.makedirs(empty)
+    assert ST.game_topic_stream(spark, empty).count() == 0
+    assert ST.game_state_stream_upsert(spark, empty).count() == 0
+    assert ST.weekly_game_count_stream(spark, empty).count() == 0
+    assert ST.game_message_dedup_stream(spark, empty).count() == 0
