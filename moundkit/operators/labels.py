@@ -2,18 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundkit.functions.descriptions import (DESCRIPTION_CLASSES,
                                              is_known_description,
                                              standardize_description)
-from moundkit.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from moundkit.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 
 LABEL_COLUMNS = ["pitch_id", "event_type", "play_description", "balls", "strikes",
                  "delta_run_exp", "delta_run_exp_des", "target"]
 
 
+# Buckets that unmatchable (null-key) rows are spread over on the shuffle path.
+NULL_KEY_BUCKETS = 256
+
+
+def lookup_key(*cols: Column, salt: Column) -> Column:
+    """One text join key for a multi-column equality lookup.
+
+    A row with a null in any key column can never match, so instead of all
+    such rows hashing to one shuffle partition, each gets a salt key that no
+    lookup row carries, spread over ``NULL_KEY_BUCKETS`` values.
+    """
+    any_null = None
+    for c in cols:
+        any_null = c.isNull() if any_null is None else (any_null | c.isNull())
+    key = F.concat_ws("\u0001", *[c.cast("string") for c in cols])
+    unmatched = F.concat(F.lit("\u0002"), F.pmod(salt, F.lit(NULL_KEY_BUCKETS)).cast("string"))
+    return F.when(any_null, unmatched).otherwise(key)
+
+
 def label_pitches(pitches: DataFrame, run_values: DataFrame,
                   classes: dict[str, str] = DESCRIPTION_CLASSES,
                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -24,24 +43,38 @@ def label_pitches(pitches: DataFrame, run_values: DataFrame,
     when it exists (even 0), else the description value.  Null keys never
     match, and a repeated lookup key multiplies the pitch rows it matches,
     exactly as an outer equi-join does.  The lookup table is small and is
-    broadcast after a size check, so the pitches are never shuffled.
+    broadcast after a size check, so the pitches are never shuffled.  Beyond
+    the bound both sides are shuffled on one composite key, with null-key
+    pitches spread by a salt instead of landing in a single partition.
     """
-    rv = bounded_broadcast(
-        run_values.select("event", "balls", "strikes", "delta_run_exp"), max_broadcast_rows)
-    by_event = rv.select(F.col("event").alias("_event_key"), F.col("balls").alias("_ev_balls"),
-                         F.col("strikes").alias("_ev_strikes"), "delta_run_exp")
-    by_desc = rv.select(F.col("event").alias("_desc_key"), F.col("balls").alias("_de_balls"),
-                        F.col("strikes").alias("_de_strikes"),
-                        F.col("delta_run_exp").alias("delta_run_exp_des"))
+    rv = run_values.select("event", "balls", "strikes", "delta_run_exp")
     cols = [c for c in pitches.columns if c not in ("delta_run_exp", "delta_run_exp_des", "target")]
     std = pitches.select(*cols, standardize_description(F.col("play_description"), classes).alias("_std_desc"))
-    joined = (std
-              .join(by_event, (std["event_type"] == by_event["_event_key"])
-                    & (std["balls"] == by_event["_ev_balls"])
-                    & (std["strikes"] == by_event["_ev_strikes"]), "left")
-              .join(by_desc, (std["_std_desc"] == by_desc["_desc_key"])
-                    & (std["balls"] == by_desc["_de_balls"])
-                    & (std["strikes"] == by_desc["_de_strikes"]), "left"))
+    if fits_broadcast(rv, max_broadcast_rows):
+        rv = F.broadcast(rv)
+        by_event = rv.select(F.col("event").alias("_event_key"), F.col("balls").alias("_ev_balls"),
+                             F.col("strikes").alias("_ev_strikes"), "delta_run_exp")
+        by_desc = rv.select(F.col("event").alias("_desc_key"), F.col("balls").alias("_de_balls"),
+                            F.col("strikes").alias("_de_strikes"),
+                            F.col("delta_run_exp").alias("delta_run_exp_des"))
+        joined = (std
+                  .join(by_event, (std["event_type"] == by_event["_event_key"])
+                        & (std["balls"] == by_event["_ev_balls"])
+                        & (std["strikes"] == by_event["_ev_strikes"]), "left")
+                  .join(by_desc, (std["_std_desc"] == by_desc["_desc_key"])
+                        & (std["balls"] == by_desc["_de_balls"])
+                        & (std["strikes"] == by_desc["_de_strikes"]), "left"))
+    else:
+        salt = F.xxhash64("pitch_id")
+        keyed = std.withColumns({
+            "_ev_key": lookup_key(F.col("event_type"), F.col("balls"), F.col("strikes"), salt=salt),
+            "_de_key": lookup_key(F.col("_std_desc"), F.col("balls"), F.col("strikes"), salt=salt),
+        })
+        rv_key = lookup_key(F.col("event"), F.col("balls"), F.col("strikes"), salt=F.lit(0))
+        matchable = rv.where(F.col("event").isNotNull() & F.col("balls").isNotNull() & F.col("strikes").isNotNull())
+        by_event = matchable.select(rv_key.alias("_ev_key"), "delta_run_exp")
+        by_desc = matchable.select(rv_key.alias("_de_key"), F.col("delta_run_exp").alias("delta_run_exp_des"))
+        joined = keyed.join(by_event, "_ev_key", "left").join(by_desc, "_de_key", "left")
     return joined.select(*cols, "delta_run_exp", "delta_run_exp_des",
                          F.coalesce("delta_run_exp", "delta_run_exp_des").alias("target"))
 

@@ -78,9 +78,12 @@ def test_labels_equal_brute_force(spark, pitches, run_values):
     full = pdf.select(*[F.col(f.name) if f.name in pdf.columns else F.lit(None).cast(f.dataType).alias(f.name)
                         for f in PITCH_SCHEMA.fields])
     rv = spark.createDataFrame(run_values, RUN_VALUE_SCHEMA)
-    got = sorted(((r.pitch_id, r.delta_run_exp, r.delta_run_exp_des, r.target)
-                  for r in label_pitches(full, rv).collect()), key=lambda r: tuple((x is None, x) for x in r))
-    assert got == _brute_force(rows, run_values)
+    expected = _brute_force(rows, run_values)
+    for bound in (None, 0):     # broadcast lookups, then the salted shuffle path
+        labelled = label_pitches(full, rv) if bound is None else label_pitches(full, rv, max_broadcast_rows=bound)
+        got = sorted(((r.pitch_id, r.delta_run_exp, r.delta_run_exp_des, r.target) for r in labelled.collect()),
+                     key=lambda r: tuple((x is None, x) for x in r))
+        assert got == expected
 
 
 def _features_case(spark, tmp, rows):
