@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundkit.functions.dates import season_text
-from moundkit.operators.joins import (DEFAULT_BROADCAST_ROWS, broadcast_within,
-                                      materialize_small)
+from moundkit.operators.joins import (DEFAULT_BROADCAST_ROWS, bound_fits, broadcast_within,
+                                      lookup_key, materialize_small)
 
 # Pitch types that count as fastballs when choosing the baseline pitch.
 FASTBALL_TYPES = ["SI", "FF", "FC"]
@@ -114,15 +114,23 @@ def add_fastball_features(pitches: DataFrame, fastball_types: list[str] = FASTBA
     date does not start with a year still group and match as the text does.
     """
     primary, fallback, summary_rows = fastball_baselines(pitches, fastball_types)
-    primary = broadcast_within(primary.withColumnRenamed("pitcher_id", "_p_pitcher")
-                               .withColumnRenamed("year", "_p_year"), summary_rows, max_broadcast_rows)
     fallback = broadcast_within(fallback.withColumnRenamed("pitcher_id", "_f_pitcher"), summary_rows,
                                 max_broadcast_rows)
     mirrored = mirror_pitches(pitches)
-    joined = (mirrored
-              .join(primary, (mirrored["pitcher_id"] == primary["_p_pitcher"])
-                    & (mirrored[YTEXT] == primary["_p_year"]), "left")
-              .join(fallback, mirrored["pitcher_id"].eqNullSafe(fallback["_f_pitcher"]), "left"))
+    primary = primary.withColumnRenamed("pitcher_id", "_p_pitcher").withColumnRenamed("year", "_p_year")
+    if bound_fits(primary, summary_rows, max_broadcast_rows):
+        small = F.broadcast(primary)
+        with_primary = mirrored.join(small, (mirrored["pitcher_id"] == small["_p_pitcher"])
+                                     & (mirrored[YTEXT] == small["_p_year"]), "left")
+    else:
+        # Shuffle join on one key; rows with a null pitcher or season cannot
+        # match and are spread by a salt instead of sharing one partition.
+        salt = F.xxhash64("pitch_id") if "pitch_id" in mirrored.columns else F.xxhash64(*mirrored.columns)
+        keyed = mirrored.withColumn("_p_key", lookup_key(F.col("pitcher_id"), F.col(YTEXT), salt=salt))
+        keys = primary.where(F.col("_p_pitcher").isNotNull() & F.col("_p_year").isNotNull()).withColumn(
+            "_p_key", lookup_key(F.col("_p_pitcher"), F.col("_p_year"), salt=F.lit(0)))
+        with_primary = keyed.join(keys, "_p_key", "left").drop("_p_key")
+    joined = with_primary.join(fallback, with_primary["pitcher_id"].eqNullSafe(fallback["_f_pitcher"]), "left")
     speed = F.coalesce("avg_fastball_speed", "max_speed")
     az = F.coalesce("avg_fastball_az", "max_az")
     ax = F.coalesce("avg_fastball_ax", "max_ax")

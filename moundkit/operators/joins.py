@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,16 +50,40 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
-def broadcast_within(df: DataFrame, row_bound: int, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                     max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Broadcast ``df`` when a known upper bound on its rows fits the limits.
+def bound_fits(df: DataFrame, row_bound: int, max_rows: int = DEFAULT_BROADCAST_ROWS,
+               max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when a known upper bound on ``df``'s rows fits the broadcast limits.
 
     For tables derived from an already-counted table, such as per-pitcher
     rows taken from a written per-(pitcher, season, type) summary, the
     summary's count bounds them without running another job.
     """
-    bound = min(max_rows, max_bytes // estimated_row_bytes(df.schema))
-    return F.broadcast(df) if row_bound <= bound else df
+    return row_bound <= min(max_rows, max_bytes // estimated_row_bytes(df.schema))
+
+
+def broadcast_within(df: DataFrame, row_bound: int, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                     max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` when a known upper bound on its rows fits the limits."""
+    return F.broadcast(df) if bound_fits(df, row_bound, max_rows, max_bytes) else df
+
+
+# Buckets that unmatchable (null-key) rows are spread over on a shuffle join.
+NULL_KEY_BUCKETS = 256
+
+
+def lookup_key(*cols: Column, salt: Column) -> Column:
+    """One text join key for a multi-column equality lookup.
+
+    A row with a null in any key column can never match, so instead of all
+    such rows hashing to one shuffle partition, each gets a salt key that no
+    lookup row carries, spread over ``NULL_KEY_BUCKETS`` values.
+    """
+    any_null = None
+    for c in cols:
+        any_null = c.isNull() if any_null is None else (any_null | c.isNull())
+    key = F.concat_ws("\u0001", *[c.cast("string") for c in cols])
+    unmatched = F.concat(F.lit("\u0002"), F.pmod(salt, F.lit(NULL_KEY_BUCKETS)).cast("string"))
+    return F.when(any_null, unmatched).otherwise(key)
 
 
 def materialize_small(df: DataFrame, label: str = "summary") -> DataFrame:

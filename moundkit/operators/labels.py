@@ -2,37 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundkit.functions.descriptions import (DESCRIPTION_CLASSES,
                                              is_known_description,
                                              standardize_description)
-from moundkit.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from moundkit.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, lookup_key
 
 LABEL_COLUMNS = ["pitch_id", "event_type", "play_description", "balls", "strikes",
                  "delta_run_exp", "delta_run_exp_des", "target"]
 
 
-# Buckets that unmatchable (null-key) rows are spread over on the shuffle path.
-NULL_KEY_BUCKETS = 256
-
-
-def lookup_key(*cols: Column, salt: Column) -> Column:
-    """One text join key for a multi-column equality lookup.
-
-    A row with a null in any key column can never match, so instead of all
-    such rows hashing to one shuffle partition, each gets a salt key that no
-    lookup row carries, spread over ``NULL_KEY_BUCKETS`` values.
-    """
-    any_null = None
-    for c in cols:
-        any_null = c.isNull() if any_null is None else (any_null | c.isNull())
-    key = F.concat_ws("\u0001", *[c.cast("string") for c in cols])
-    unmatched = F.concat(F.lit("\u0002"), F.pmod(salt, F.lit(NULL_KEY_BUCKETS)).cast("string"))
-    return F.when(any_null, unmatched).otherwise(key)
-
-
 def label_pitches(pitches: DataFrame, run_values: DataFrame,
                   classes: dict[str, str] = DESCRIPTION_CLASSES,
                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
