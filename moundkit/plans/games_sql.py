@@ -22,8 +22,8 @@ def _strict_date(col: str) -> str:
 
 
 RESPONSES_SQL = """
-SELECT *, coalesce(status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT', false) AS valid
-FROM schedule_responses
+SELECT *, coalesce(status_code = 200 AND doc IS NOT NULL AND json_type(doc) = 'OBJECT', false) AS valid
+FROM (SELECT *, CASE WHEN coalesce(json_valid(body), false) THEN body END AS doc FROM schedule_responses)
 """
 
 SCHEDULE_GAMES_SQL = f"""
@@ -32,13 +32,13 @@ SELECT response_id, execution_date, fetched_at, schedule_date,
 FROM (
   SELECT response_id, execution_date, fetched_at, json_extract_string(d, '$.date') AS schedule_date,
          unnest({_array('d', '$.games')}) AS game_json
-  FROM (SELECT response_id, execution_date, fetched_at, unnest({_array('body', '$.dates')}) AS d
+  FROM (SELECT response_id, execution_date, fetched_at, unnest({_array('doc', '$.dates')}) AS d
         FROM ({RESPONSES_SQL}) WHERE valid))
 """
 
 SCHEDULE_SCAN_SQL = f"""
 SELECT r.response_id, r.execution_date, r.valid,
-       CASE WHEN r.valid THEN CAST(coalesce(len({_array('r.body', '$.dates')}), 0) AS INTEGER) END AS n_dates,
+       CASE WHEN r.valid THEN CAST(coalesce(len({_array('r.doc', '$.dates')}), 0) AS INTEGER) END AS n_dates,
        CASE WHEN r.valid THEN CAST(coalesce(g.n, 0) AS INTEGER) END AS n_games
 FROM ({RESPONSES_SQL}) r
 LEFT JOIN (SELECT response_id, count(*) AS n FROM ({SCHEDULE_GAMES_SQL}) GROUP BY response_id) g

@@ -2,6 +2,10 @@
 
 import datetime as dt
 import json
+import os
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from moundkit.operators import messages as msg
 from moundkit.operators import schedule as sch
@@ -151,3 +155,41 @@ def test_mistyped_fields_leave_siblings(spark):
     assert rows[0].teams.home.team.id == 7 and rows[0].teams.home.team.name == "Ölm"
     assert rows[1].gamePk is None and rows[1].teams.away.team.id is None and rows[1].teams.away.team.name == "Arv"
     assert rows[2].gamePk == 5
+
+
+_game = st.fixed_dictionaries({"gamePk": st.one_of(st.integers(1, 3_000_000_000), st.just("x"), st.none()),
+                               "officialDate": st.sampled_from(["2024-03-01", "2024-03-02"])})
+_date_entry = st.one_of(
+    st.just({}),
+    st.fixed_dictionaries({"date": st.sampled_from(["2024-03-01", "2024-03-02", "03/02/2024"])},
+                          optional={"games": st.one_of(st.none(), st.lists(_game, max_size=3))}))
+_body = st.one_of(
+    st.just("{}"), st.just("[]"), st.just("{bad"), st.just('{"dates": null}'),
+    st.builds(lambda ds: json.dumps({"totalGames": 1, "dates": ds}), st.lists(_date_entry, max_size=4)),
+    st.builds(lambda ds: json.dumps({"dates": ds})[:25], st.lists(_date_entry, min_size=1, max_size=2)))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(bodies=st.lists(st.tuples(st.sampled_from([200, 200, 503]), _body), min_size=1, max_size=6))
+def test_schedule_queries_equal_reference_sql_on_generated_bodies(spark, bodies):
+    # Schedule responses generated for the test, many of them deliberately malformed.
+    import tempfile
+
+    import duckdb
+
+    from moundkit.plans import games_sql as S
+    from tests.conftest import assert_same_rows, rows_of, sql_rows
+    df = _responses(spark, [("2024-03-04", code, body) for code, body in bodies])
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "schedule_responses.parquet")
+    df.write.parquet(path)
+    landed = spark.read.parquet(path)
+    con = duckdb.connect()
+    con.execute(f"CREATE TABLE schedule_responses AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    parsed = sch.parse_responses(landed)
+    scan = sch.scan_summary(parsed)
+    assert_same_rows(rows_of(scan), sql_rows(con, S.SCHEDULE_SCAN_SQL, scan.columns))
+    games = sch.explode_games(parsed).select("response_id", "schedule_date", "game_pk", "game_json")
+    got = [(r[0], r[1], r[2], json.loads(r[3])) for r in rows_of(games)]
+    want = [(r[0], r[1], r[2], json.loads(r[3])) for r in sql_rows(con, S.EXPLODE_SCHEDULE_SQL, games.columns)]
+    key = lambda r: (r[0], str(r[1]), str(r[2]), json.dumps(r[3], sort_keys=True))
+    assert sorted(got, key=key) == sorted(want, key=key)
