@@ -157,20 +157,20 @@ def test_mistyped_fields_leave_siblings(spark):
     assert rows[2].gamePk == 5
 
 
-_game = st.fixed_dictionaries({"gamePk": st.one_of(st.integers(1, 3_000_000_000), st.just("x"), st.none()),
+_game_strategy = st.fixed_dictionaries({"gamePk": st.one_of(st.integers(1, 3_000_000_000), st.just("x"), st.none()),
                                "officialDate": st.sampled_from(["2024-03-01", "2024-03-02"])})
-_date_entry = st.one_of(
+_date_strategy = st.one_of(
     st.just({}),
     st.fixed_dictionaries({"date": st.sampled_from(["2024-03-01", "2024-03-02", "03/02/2024"])},
-                          optional={"games": st.one_of(st.none(), st.lists(_game, max_size=3))}))
-_body = st.one_of(
+                          optional={"games": st.one_of(st.none(), st.lists(_game_strategy, max_size=3))}))
+_body_strategy = st.one_of(
     st.just("{}"), st.just("[]"), st.just("{bad"), st.just('{"dates": null}'),
-    st.builds(lambda ds: json.dumps({"totalGames": 1, "dates": ds}), st.lists(_date_entry, max_size=4)),
-    st.builds(lambda ds: json.dumps({"dates": ds})[:25], st.lists(_date_entry, min_size=1, max_size=2)))
+    st.builds(lambda ds: json.dumps({"totalGames": 1, "dates": ds}), st.lists(_date_strategy, max_size=4)),
+    st.builds(lambda ds: json.dumps({"dates": ds})[:25], st.lists(_date_strategy, min_size=1, max_size=2)))
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(bodies=st.lists(st.tuples(st.sampled_from([200, 200, 503]), _body), min_size=1, max_size=6))
+@given(bodies=st.lists(st.tuples(st.sampled_from([200, 200, 503]), _body_strategy), min_size=1, max_size=6))
 def test_schedule_queries_equal_reference_sql_on_generated_bodies(spark, bodies):
     # Schedule responses generated for the test, many of them deliberately malformed.
     import tempfile
