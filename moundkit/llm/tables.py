@@ -49,3 +49,9 @@ def keep_rows(df: DataFrame, kept: DataFrame) -> DataFrame:
 def whole_text(column: str = "text") -> Column:
     """The text, empty where it is null."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def sampled(df: DataFrame, most: int, *key: Column | str) -> DataFrame:
+    """About ``most`` rows of ``df`` (all, if it has fewer), chosen by a hash of ``key``."""
+    share = min(1.0, most / max(1, df.count()))
+    return df.where(F.pmod(F.xxhash64(F.lit(most), *key), F.lit(1_000_000)) < round(share * 1_000_000))
