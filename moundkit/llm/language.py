@@ -21,10 +21,10 @@ from moundkit.llm.tables import read_documents, sampled
 UNKNOWN = "und"
 WINDOW = 256
 WIDTHS = (2, 3, 4)
-FILTERS = 16
+FILTERS = 8
 # Documents that the network is fitted on, about, and windows of each.
 SAMPLE_DOCUMENTS, SAMPLE_WINDOWS = 4_000, 2
-BATCH_WINDOWS = 512
+BATCH_WINDOWS = 128
 LETTER = re.compile(r"[^\W\d_]")
 # ASCII signs, digits and white space all become a space.
 _PLAIN = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
@@ -90,16 +90,16 @@ class ByteNetwork:
         self.pairs = self.pairs or self._pair_tables()
         out = []
         for start in range(0, len(rows), BATCH_WINDOWS):
-            part = np.pad(rows[start:start + BATCH_WINDOWS], ((0, 0), (0, 1)), constant_values=32)
-            pair = part[:, :-1].astype(np.int32) | (part[:, 1:].astype(np.int32) << 8)
+            part = np.pad(rows[start:start + BATCH_WINDOWS], ((0, 0), (0, 1)), constant_values=32).T  # places first: the maximum runs over long rows
+            pair = part[:-1].astype(np.intp) | (part[1:].astype(np.intp) << 8)
             pooled = []
             for filters, tables in zip(self.filters, self.pairs):
                 reach = WINDOW - len(filters) + 1
-                answer = tables[0].take(pair[:, :reach], axis=0)
+                answer = tables[0].take(pair[:reach], axis=0, mode="clip")
                 for k, table in enumerate(tables[1:], 1):
-                    answer += table.take(pair[:, 2 * k:2 * k + reach], axis=0)
-                pooled.append(answer.max(axis=1))
-            out.append(_softmax(np.maximum(np.concatenate([*pooled, np.ones((len(part), 1), np.float32)], axis=1), 0) @ self.dense))
+                    answer += table.take(pair[2 * k:2 * k + reach], axis=0, mode="clip")
+                pooled.append(answer.max(axis=0))
+            out.append(_softmax(np.maximum(np.concatenate([*pooled, np.ones((part.shape[1], 1), np.float32)], axis=1), 0) @ self.dense))
         return np.concatenate(out)
 
 

@@ -15,7 +15,6 @@ link between components is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from hashlib import blake2b
 from math import comb
 
@@ -41,7 +40,6 @@ _FACTORS = _RANDOM.integers(0, 2**32, SKETCH, dtype=np.uint32)[:, None] | np.uin
 _SHIFTS = _RANDOM.integers(0, 2**32, SKETCH, dtype=np.uint32)[:, None]
 
 
-@cache
 def least_matches(percent: int = SIMILAR_PERCENT, miss: float = MISS_PROBABILITY) -> list[int]:
     """For each batch, the matches so far below which a pair is dropped.
 
@@ -58,6 +56,9 @@ def least_matches(percent: int = SIMILAR_PERCENT, miss: float = MISS_PROBABILITY
     return least
 
 
+LEAST_MATCHES = least_matches()
+
+
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The least value of each hash function over the set."""
     low = shingles.astype(np.uint32)
@@ -97,7 +98,7 @@ def _sketches(column: pa.Array) -> np.ndarray:
 def _may_be_similar(a: np.ndarray, b: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
     """Of the pairs (left[i], right[i]) those that the batches leave over, and their matches."""
     matches = np.zeros(len(left), np.int32)
-    for turn, least in enumerate(least_matches()):
+    for turn, least in enumerate(LEAST_MATCHES):
         columns = slice(turn * BATCH, (turn + 1) * BATCH)
         matches += (a[left, columns] == b[right, columns]).sum(axis=1, dtype=np.int32)
         stay = matches >= least

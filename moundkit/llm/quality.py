@@ -2,8 +2,9 @@
 
 Every word has a sparse random index vector. A word's own vector is the sum of
 the index vectors around it in the labelled sample. A document is described by
-the mean and the spread of its words' vectors, and a two-layer network turns
-that into the probability of good quality, calibrated with a temperature.
+the mean and the spread of its words' vectors and by how neighbouring words
+agree. A two-layer network turns that into the probability of good quality,
+calibrated with a temperature.
 """
 
 from __future__ import annotations
@@ -64,14 +65,14 @@ def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def describe(text: str | None, vectors: np.ndarray, hashes: WordHashes) -> np.ndarray:
-    """Mean and spread of the word vectors of a whole text; zeros without words."""
+    """Mean, spread and agreement of neighbours of a whole text's word vectors; zeros without words."""
     rows = word_rows(text, hashes)
-    sums = np.zeros((2, SIZE))
+    sums = np.zeros((3, SIZE))
     for start in range(0, len(rows), CHUNK_WORDS):
         part = vectors[rows[start:start + CHUNK_WORDS]]
-        sums += part.sum(axis=0), np.einsum("ij,ij->j", part, part)
-    mean, square = sums / max(1, len(rows))
-    return np.concatenate([mean, np.sqrt(np.maximum(square - mean**2, 0))]).astype(np.float32)
+        sums += part.sum(axis=0), np.einsum("ij,ij->j", part, part), np.einsum("ij,ij->j", part[1:], part[:-1])
+    mean, square, neighbours = sums / max(1, len(rows))
+    return np.concatenate([mean, np.sqrt(np.maximum(square - mean**2, 0)), neighbours]).astype(np.float32)
 
 
 class Network:
