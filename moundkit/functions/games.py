@@ -16,8 +16,13 @@ def _col(c: Column | str) -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text parses as one JSON object (false for null or cut-off text)."""
-    return F.json_object_keys(_col(text)).isNotNull()
+    """True when the text is one JSON object and nothing else (false for null or cut-off text).
+
+    The parser stops after the first value, so what follows it is looked for by
+    reading the text as the only element of an array.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]"))) == 1
+    return F.json_object_keys(_col(text)).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def value_text(value: Column | str) -> Column:

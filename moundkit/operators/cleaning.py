@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from moundkit.functions.dates import strict_date
-from moundkit.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 
 log = logging.getLogger(__name__)
 
@@ -17,26 +16,13 @@ log = logging.getLogger(__name__)
 REQUIRED_MEASURES = ["start_speed", "ax", "az", "x0", "z0", "vx0", "vy0", "vz0"]
 
 
-def dedup_pitches(pitches: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def dedup_pitches(pitches: DataFrame) -> DataFrame:
     """One row per pitch id, with ``copies`` = how many rows carried it.
 
-    Re-exported copies are a small share of the rows, so only ids are
-    shuffled to count copies.  When the repeated ids fit a broadcast, rows of
-    other ids pass straight through (no shuffle of whole rows) and only the
-    repeated ids' rows are grouped.  Otherwise every row is grouped.  Rows
-    sharing a pitch id are exact copies, so grouping by the whole row is the
-    same as grouping by the id and lets the count combine map-side.
+    Rows sharing a pitch id are exact copies, so grouping by the whole row is
+    the same as grouping by the id and lets the count combine map-side.
     """
-    whole_rows = pitches.columns
-    copies = pitches.groupBy("pitch_id").agg(F.count(F.lit(1)).alias("_copies"))
-    repeated = copies.where(F.col("_copies") > 1).select("pitch_id")
-    if not fits_broadcast(repeated, max_broadcast_rows):
-        return pitches.groupBy(*whole_rows).agg(F.count(F.lit(1)).alias("copies"))
-    marked = F.broadcast(repeated)
-    singles = pitches.join(marked, "pitch_id", "left_anti").withColumn("copies", F.lit(1).cast("long"))
-    grouped = (pitches.join(marked, "pitch_id", "left_semi")
-               .groupBy(*whole_rows).agg(F.count(F.lit(1)).alias("copies")))
-    return singles.select(*whole_rows, "copies").unionByName(grouped)
+    return pitches.groupBy(*pitches.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def _missing(c: str):

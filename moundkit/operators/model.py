@@ -17,6 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from moundkit.operators.features import add_fastball_features
 from moundkit.operators.labels import label_pitches
@@ -88,30 +89,34 @@ def materialize_model_input(labelled: DataFrame, folder: str,
     m = obs.get
     dropped = m["rows"] - m["kept"]
     log.info("model input: %d rows kept, %d dropped for null or NaN values", m["kept"], dropped)
-    # Tree training makes one pass per tree level.  A large input already has
-    # more file splits than cores and is used as it is; a small one may come
-    # back as a few uneven splits, so it is spread evenly over the cores.
-    spark = labelled.sparkSession
-    rows = spark.read.parquet(folder)
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores)
+    # Candidate split points are sampled per partition, so the rows' layout must
+    # follow from the data alone for the model to be the same on any cluster.
+    rows = labelled.sparkSession.read.parquet(folder)
+    parts = max(LEAST_PARTITIONS, -(-m["kept"] // ROWS_PER_PARTITION))
+    rows = rows.repartition(parts, "pitch_id").sortWithinPartitions("pitch_id", *features, "target")
     return ModelInput(rows, m["rows"], dropped)
 
 
-def split_column(key: str = "pitch_id", seed: int = 42, test_percent: int = 20):
+# Layout of the model rows for training, whatever the number of cores.
+LEAST_PARTITIONS = 16
+ROWS_PER_PARTITION = 1_000_000
+
+
+def split_column(key: str = "pitch_id", copy: str = "_copy", seed: int = 42, test_percent: int = 20):
     """'test' or 'train' from a keyed hash: ``md5('<seed>:<key>')``, first 8 hex digits, mod 100.
 
-    The assignment depends only on the key and seed, never on partitioning or
-    row order, so reruns reproduce it exactly; copies of one pitch always land
-    on the same side, which keeps duplicates from leaking into the test set.
+    The second and later copies of a key add ``:<copy number>`` to the hashed
+    text, so each row is drawn by itself, and reruns draw the same.
     """
-    bucket = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))), 1, 8), 16, 10)
+    more = F.when(F.col(copy) > 1, F.concat(F.lit(":"), F.col(copy).cast("string"))).otherwise("")
+    bucket = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"), more)), 1, 8), 16, 10)
     return F.when(bucket.cast("long") % 100 >= 100 - test_percent, "test").otherwise("train")
 
 
 def with_split(rows: DataFrame, seed: int = 42, key: str = "pitch_id") -> DataFrame:
-    return rows.withColumn("split", split_column(key, seed))
+    """Assign each row its side; copies of a row are numbered where the rows of a key already lie together."""
+    copies = Window.partitionBy(key).orderBy(*rows.columns)
+    return rows.withColumn("_copy", F.row_number().over(copies)).withColumn("split", split_column(key, seed=seed)).drop("_copy")
 
 
 def build_pipeline(settings: GBTSettings | None = None) -> Pipeline:
@@ -152,8 +157,10 @@ def train_mean(scored: DataFrame) -> float | None:
 
 def rmse_report(scored: DataFrame) -> DataFrame:
     """Held-out RMSE beside the RMSE of always predicting the training mean."""
-    mean = train_mean(scored)
-    test = scored.where(F.col("split") == "test")
+    return held_out_rmse(scored.where(F.col("split") == "test"), train_mean(scored))
+
+
+def held_out_rmse(test: DataFrame, mean: float | None) -> DataFrame:
     return test.agg(F.count(F.lit(1)).alias("test_rows"),
                     F.sqrt(F.avg(F.pow(F.col("target") - F.col("prediction"), 2))).alias("rmse"),
                     F.sqrt(F.avg(F.pow(F.col("target") - F.lit(mean), 2))).alias("baseline_rmse"))

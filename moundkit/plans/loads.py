@@ -13,7 +13,7 @@ from moundkit.operators.ids import with_dense_ids
 from moundkit.operators.labels import LABEL_COLUMNS, label_pitches
 from moundkit.plans.sql_common import LABELLED_PITCHES_SQL
 from moundkit.session import new_work_dir
-from moundkit.sources.tables import read_run_partitions, read_table, write_run_partitions
+from moundkit.sources.tables import clear_run_partitions, read_run_partitions, read_table, write_run_partitions
 
 log = logging.getLogger(__name__)
 
@@ -81,6 +81,12 @@ def write_label_partitions(labelled: DataFrame, root: str, first_monday: str, la
     """Write each requested run's labelled pitches to its own partition, replacing only those."""
     rows = assign_runs(labelled, first_monday, last_monday).select(*LABEL_COLUMNS, "execution_date")
     write_run_partitions(rows, root)
+    day = strict_date("game_date")
+    held = {r[0] for r in assign_runs(labelled.select("game_date").where(day.isNotNull()).distinct(), first_monday, last_monday)
+            .select("execution_date").distinct().collect()}
+    runs = labelled.sparkSession.range(1).select(F.explode(F.expr(
+        f"sequence(date'{first_monday}', date'{last_monday}', interval 7 days)")).alias("m")).select(as_text(F.col("m"))).collect()
+    clear_run_partitions(rows, root, [r[0] for r in runs if r[0] not in held])
 
 
 def _run_range(spark: SparkSession, pitches: DataFrame) -> tuple[str, str] | None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moundkit.schemas import (PITCH_SCHEMA, RUN_VALUE_SCHEMA,
@@ -31,20 +32,56 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_pitch_export(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+def read_pitch_export(spark: SparkSession, path: str, fmt: str = "csv", multi_line: bool = False) -> DataFrame:
     """Read pitch export files (CSV with a header, or Parquet) with the pitch schema."""
-    reader = spark.read.schema(PITCH_SCHEMA)
-    if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    return reader.format(fmt).load(path)
+    return _read_export(spark, path, fmt, PITCH_SCHEMA, multi_line)
 
 
-def read_run_value_export(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+def read_run_value_export(spark: SparkSession, path: str, fmt: str = "csv", multi_line: bool = False) -> DataFrame:
     """Read the run-value table (CSV with a header, or Parquet) with its schema."""
-    reader = spark.read.schema(RUN_VALUE_SCHEMA)
-    if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    return reader.format(fmt).load(path)
+    return _read_export(spark, path, fmt, RUN_VALUE_SCHEMA, multi_line)
+
+
+def _read_export(spark: SparkSession, path: str, fmt: str, schema: T.StructType, multi_line: bool) -> DataFrame:
+    """Columns are found by their header name, in any order; values that don't fit their type are null.
+
+    Quotes within quoted text are doubled. Text with line breaks needs
+    ``multi_line``, which reads each file in one task; without it, a row that
+    such a break cuts short is an error.
+    """
+    if fmt != "csv":
+        return spark.read.schema(schema).format(fmt).load(path)
+    options = {"header": True, "escape": '"', "multiLine": multi_line, "mode": "FAILFAST"}
+    header = spark.read.options(**options).csv(path).columns
+    texts = T.StructType([T.StructField(name, T.StringType()) for name in header])
+    rows = spark.read.options(**options, enforceSchema=False).schema(texts).csv(path)
+    return rows.select(*(
+        (F.col(f.name).try_cast(f.dataType) if f.name in header else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema))
+
+
+def path_exists(spark: SparkSession, path: str, folder: bool = False) -> bool:
+    """Whether the path is there, and is a folder if that is asked for."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(hadoop_path) and (not folder or store.getFileStatus(hadoop_path).isDirectory())
+
+
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, dict[str, str]]:
+    """Folder and options that stream a table's files, whether it is one file or a folder of them."""
+    path = table_path(data_dir, name)
+    if path_exists(spark, path, folder=True):
+        return path, {}
+    return data_dir, {"pathGlobFilter": path.rsplit("/", 1)[-1]}
+
+
+def clear_run_partitions(df: DataFrame, root: str, empty_runs: list[str], partition_col: str = "execution_date",
+                         fmt: str = "parquet") -> None:
+    """Replace what earlier runs left in the partitions of ``empty_runs`` with no rows; ``df`` gives the columns."""
+    nothing = df.drop(partition_col).limit(0)
+    for run in empty_runs:
+        folder = f"{root}/{partition_col}={run}"
+        if path_exists(df.sparkSession, folder):
+            nothing.write.mode("overwrite").format(fmt).save(folder)
 
 
 def write_run_partitions(df: DataFrame, root: str, partition_col: str = "execution_date",
@@ -52,7 +89,8 @@ def write_run_partitions(df: DataFrame, root: str, partition_col: str = "executi
     """Write ``df`` under ``root`` partitioned by ``partition_col``.
 
     Only the partitions present in ``df`` are replaced (dynamic overwrite), so
-    re-running one weekly run never touches the folders of other runs.
+    re-running one weekly run never touches the folders of other runs.  Runs
+    that may have lost all their rows go through ``clear_run_partitions``.
     """
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")

@@ -62,10 +62,10 @@ def test_shuffle_partitions_scale_with_input():
     assert shuffle_partitions_for(1024 ** 4, cores=100) == 4096
 
 
-def test_dedup_both_paths_agree(spark, odd_dir):
+def test_dedup_groups_once(spark, odd_dir):
     from moundkit.operators.cleaning import dedup_pitches
     pitches = read_table(spark, odd_dir, "pitches")
-    light = dedup_pitches(pitches)
-    full = dedup_pitches(pitches, max_broadcast_rows=0)
-    assert_same_rows(rows_of(light), rows_of(full))
-    assert light.count() == pitches.select("pitch_id").distinct().count()
+    single = dedup_pitches(pitches)
+    assert single.count() == pitches.select("pitch_id").distinct().count()
+    assert single.agg({"copies": "sum"}).first()[0] == pitches.count()
+    assert single._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
