@@ -8,8 +8,9 @@ the chosen miss probability. Survivors are verified on their full sets.
 
 Groups of near copies are not expanded into all pairs. Each document is first
 verified against the best match among its bands' smallest members. What is
-then still apart is compared with everything in its bands, in blocks, so no
-link between components is lost.
+then still apart is compared with everything in its bands, in blocks: first
+for the best match in each other component, then for all that may be linked,
+so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -138,27 +139,38 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each asking row of a cell against the cell's members in other components."""
-    for table in _whole_cells(batches):
-        table = table.combine_chunks()
-        cells, band, node, root, asks, member = (
-            table.column(c).to_numpy() for c in ("cell", "band", "node", "root", "asks", "member"))
-        keys = np.array(table.column("bands").combine_chunks().flatten()).reshape(-1, BANDS)
-        sketches = _sketches(table.column("sketch"))
-        ends = np.append(np.nonzero(cells[1:] != cells[:-1])[0] + 1, len(cells))
-        start, found = 0, []
-        for end in ends:
-            queries, members = start + np.nonzero(asks[start:end])[0], start + np.nonzero(member[start:end])[0]
-            start = end
-            for some in np.array_split(queries, -(-len(queries) * len(members) // 1_000_000) or 1):
-                i, j = np.nonzero(root[some][:, None] != root[members])
-                left, right, _ = _may_be_similar(sketches, sketches, some[i], members[j])
-                same = keys[left] == keys[right]
-                first = same.argmax(axis=1) == band[left]  # pairs that share several bands count in the first
-                found.append((left[first], right[first]))
-        left, right = (np.concatenate(x) for x in zip(*found))
-        yield pa.RecordBatch.from_arrays([pa.array(node[left]), pa.array(node[right])], ["a", "b"])
+def _compare_cells(best_only: bool):
+    """Candidate pairs between components; with ``best_only``, just the best of a row for each other component."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each asking row of a cell against the cell's members in other components."""
+        for table in _whole_cells(batches):
+            table = table.combine_chunks()
+            cells, band, node, root, asks, member = (
+                table.column(c).to_numpy() for c in ("cell", "band", "node", "root", "asks", "member"))
+            keys = np.array(table.column("bands").combine_chunks().flatten()).reshape(-1, BANDS)
+            sketches = _sketches(table.column("sketch"))
+            ends = np.append(np.nonzero(cells[1:] != cells[:-1])[0] + 1, len(cells))
+            start, found = 0, []
+            for end in ends:
+                queries, members = start + np.nonzero(asks[start:end])[0], start + np.nonzero(member[start:end])[0]
+                start = end
+                for some in np.array_split(queries, -(-len(queries) * len(members) // 1_000_000) or 1):
+                    once = ~asks[members] | (node[some][:, None] < node[members])  # of two that ask, the smaller node does
+                    i, j = np.nonzero(once & (root[some][:, None] != root[members]))
+                    left, right, matches = _may_be_similar(sketches, sketches, some[i], members[j])
+                    same = keys[left] == keys[right]
+                    first = same.argmax(axis=1) == band[left]  # pairs that share several bands count in the first
+                    left, right, matches = left[first], right[first], matches[first]
+                    if best_only:
+                        order = np.lexsort([-matches, root[right], left])
+                        left, right = left[order], right[order]
+                        best = np.ones(len(left), bool)
+                        best[1:] = (left[1:] != left[:-1]) | (root[right[1:]] != root[right[:-1]])
+                        left, right = left[best], right[best]
+                    found.append((left, right))
+            left, right = (np.concatenate(x) for x in zip(*found))
+            yield pa.RecordBatch.from_arrays([pa.array(node[left]), pa.array(node[right])], ["a", "b"])
+    return compare
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,24 +198,30 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
                   .select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long"), "similar")
 
 
+def _shared_buckets(sets: DataFrame) -> DataFrame:
+    """Members of all buckets that hold several sets, with each bucket's smallest member."""
+    members = sets.select("node", F.posexplode("bands").alias("band", "key"))
+    hubs = members.groupBy("band", "key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("last > hub")
+    return stored(members.join(hubs.drop("last"), ["band", "key"]), "buckets")
+
+
 def _best_hubs(members: DataFrame, sets: DataFrame) -> DataFrame:
     """For each set the most similar of its buckets' smallest members, if any may reach the threshold."""
-    hubs = members.groupBy("band", "key").agg(F.min("node").alias("b"), F.count("*").alias("size")).where("size > 1")
-    pairs = members.join(hubs, ["band", "key"]).where("node > b").select(F.col("node").alias("a"), "b").distinct()
+    pairs = members.where("node > hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     pairs = (pairs.join(sets.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a")), "a")
              .join(sets.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b")), "b")
              .select("a", "b", "sketch_a", "sketch_b").mapInArrow(_prune_pairs, "a long, b long, matches int"))
     return pairs.groupBy("a").agg(F.max_by("b", F.struct("matches", -F.col("b"))).alias("b"))
 
 
-def _still_apart(members: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
+def _still_apart(members: DataFrame, sets: DataFrame, roots: DataFrame, best_only: bool) -> DataFrame:
     """Candidate pairs between components that share a bucket.
 
     In each such bucket the largest component's members need no comparison
     with each other. All others ask every member. Large buckets are cut into
     blocks of asking rows and of members, and each pair of blocks is a cell.
     """
-    members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = members.drop("hub").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     parts = members.groupBy("band", "key", "root").agg(F.count("*").alias("n"))
     mixed_buckets = parts.groupBy("band", "key").agg(
         F.sum("n").alias("size"), F.max("n").alias("largest"), F.max_by("root", F.struct("n", "root")).alias("main"),
@@ -222,7 +240,8 @@ def _still_apart(members: DataFrame, sets: DataFrame, roots: DataFrame) -> DataF
     cells = rows.select(F.xxhash64("band", "key", "place.i", "place.j").alias("cell"), "band", "node", "root",
                         (F.col("asking") & (F.col("asking_block") == F.col("place.i"))).alias("asks"),
                         (F.col("member_block") == F.col("place.j")).alias("member"), "bands", "sketch")
-    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_compare_cells, "a long, b long").distinct()
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(
+        _compare_cells(best_only), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -241,12 +260,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     with_words = described.where("n_shingles > 0")
     equal = stored(with_words.groupBy("digest").agg(F.min("node").alias("node")), "equal-sets")
     sets = stored(with_words.join(equal.select("node"), "node", "left_semi").select(*ROW, "node", "bands", "sketch"), "sets")
-    members = sets.select("node", F.posexplode("bands").alias("band", "key"))
+    members = _shared_buckets(sets)
 
     links = _verified(_best_hubs(members, sets), sets, texts)
     roots = component_roots(links)
-    more = _verified(_still_apart(members, sets, roots), sets, texts)
-    roots = component_roots(links.union(more))
+    for best_only in (True, False):  # the best pairs join most of what belongs together, so that few are left for the whole search
+        links = links.union(_verified(_still_apart(members, sets, roots, best_only), sets, texts))
+        roots = component_roots(links)
 
     classes = equal.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     rows = described.select(*ROW, "node", "doc_id", "n_shingles", "digest").join(classes, "digest", "left")
