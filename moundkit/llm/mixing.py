@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from moundkit.llm.tables import ROW, read_documents, stored, whole_text, with_row_identity
-from moundkit.operators.joins import broadcast_within
+from moundkit.operators.joins import bounded_broadcast, broadcast_within
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
@@ -82,7 +82,8 @@ def mix_plan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
 
     A document's size is its number of words (null text: 0). A null source is
     a source of its own. Documents without words are taken as often as the
-    block that they lie in. Repeated rows are separate documents. The driver
+    block that they lie in. Repeated rows are separate documents. Without them,
+    the mix is the same however the rows are spread over files. The driver
     holds one row per source, and a number per source and shard.
     """
     spark = docs.sparkSession
@@ -91,7 +92,10 @@ def mix_plan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     rows = stored(rows.select(
         *ROW, F.col(id_column).alias("doc_id"), F.col(source_column).cast("string").alias("source"),
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), F.col(id_column), text, ROW[1]).alias("draw")), "sizes")
+        F.xxhash64(F.lit(seed), F.col(id_column), text).alias("draw")), "sizes")
+    repeated = stored(rows.groupBy("draw").agg(F.count("*").alias("copies")).where("copies > 1"), "repeated")
+    rows = rows.join(bounded_broadcast(repeated), "draw", "left").withColumn(  # repeated rows must not all lie in one block
+        "draw", F.when(F.col("copies") > 1, F.xxhash64("draw", ROW[1])).otherwise(F.col("draw"))).drop("copies")
     sources = rows.groupBy("source").agg(F.sum("size").alias("size")).toPandas()
     names = [None if pd.isna(x) else x for x in sources["source"]]
     order = sorted(range(len(names)), key=lambda i: (names[i] is None, names[i] or ""))

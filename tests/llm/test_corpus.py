@@ -38,6 +38,21 @@ def test_mix_meets_targets_and_repeats_documents(docs, no_docs):
     assert mixing.mix_documents(no_docs).count() == 0
 
 
+def test_mix_does_not_depend_on_the_files(spark):
+    rows = [(i, "word " * (1 + i % 37), f"s{i % 3}") for i in range(300)]
+    mixes = []
+    for some, files in ((rows, 1), (rows[::-1], 4)):
+        docs = spark.createDataFrame(some, "doc_id long, text string, source string").repartition(files)
+        mixes.append({r.doc_id: (r.taken, r.shards) for r in mixing.mix_plan(docs, block_words=300, shard_words=2000).collect()})
+    assert mixes[0] == mixes[1] and len(mixes[0]) == 300
+
+
+def test_repeated_rows_are_spread_over_blocks(spark):
+    docs = spark.createDataFrame([(None, "a b c", "s")] * 400, "doc_id long, text string, source string").coalesce(1)
+    plan = mixing.mix_plan(docs, block_words=100, shard_words=200).collect()
+    assert len(plan) == 400 and len({r.draw for r in plan}) == 400 and sum(r.taken for r in plan) == 1200
+
+
 def test_packing_places_every_token_once(docs, rows, no_docs):
     packed = packing.pack_documents(docs, lengths=(64, 256, 1024), group_pieces=30).toPandas()
     sizes = [len((r[1] or "").encode().split()) + 1 for r in rows]
