@@ -10,7 +10,8 @@ Groups of near copies are not expanded into all pairs. Each document is first
 verified against the best match among its bands' smallest members. What is
 then still apart is compared with everything in its bands, in blocks: first
 for the best match in each other component, then for all that may be linked,
-so no link between components is lost.
+so no link between components is lost. The sets left for that last search get
+longer signatures, which tell pairs just below the threshold from linked ones.
 """
 
 from __future__ import annotations
@@ -31,24 +32,26 @@ from moundkit.llm.words import WordHashes, mixed, shingle_set
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS, BAND_HASHES = 32, 4  # a pair at the threshold misses all bands in 5 of a million cases
-SKETCH, BATCH = 256, 32
+SKETCH, LONG_SKETCH = 256, 1024
+# Hash functions compared when a pair is judged anew.
+LOOKS = [*range(32, SKETCH + 1, 32), 512, LONG_SKETCH]
 MISS_PROBABILITY = 1e-3
 # Members of one band's bucket that are compared in one piece.
 BLOCK = 2000
 
 _RANDOM = np.random.default_rng(6)
-_FACTORS = _RANDOM.integers(0, 2**32, SKETCH, dtype=np.uint32)[:, None] | np.uint32(1)
-_SHIFTS = _RANDOM.integers(0, 2**32, SKETCH, dtype=np.uint32)[:, None]
+_FACTORS = _RANDOM.integers(0, 2**32, LONG_SKETCH, dtype=np.uint32)[:, None] | np.uint32(1)
+_SHIFTS = _RANDOM.integers(0, 2**32, LONG_SKETCH, dtype=np.uint32)[:, None]
 
 
 def least_matches(percent: int = SIMILAR_PERCENT, miss: float = MISS_PROBABILITY) -> list[int]:
-    """For each batch, the matches so far below which a pair is dropped.
+    """For each look, the matches so far below which a pair is dropped.
 
     With a uniform prior and m matches of n, the similarity is at least t with
     the probability that n + 1 draws of chance t succeed at most m times.
     """
     t, least = percent / 100, []
-    for n in range(BATCH, SKETCH + 1, BATCH):
+    for n in LOOKS:
         below, m = 0.0, -1
         while below < miss:
             m += 1
@@ -60,15 +63,20 @@ def least_matches(percent: int = SIMILAR_PERCENT, miss: float = MISS_PROBABILITY
 LEAST_MATCHES = least_matches()
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The least value of each hash function over the set."""
-    low = shingles.astype(np.uint32)
-    least = np.full(SKETCH, 2**32 - 1, np.uint32)
+def signature(shingles: np.ndarray, functions: int = SKETCH) -> np.ndarray:
+    """The least value of each of the first hash functions over the set."""
+    low, factors, shifts = shingles.astype(np.uint32), _FACTORS[:functions], _SHIFTS[:functions]
+    least = np.full(functions, 2**32 - 1, np.uint32)
     for start in range(0, len(low), 4096):
-        least = np.minimum(least, (low[start:start + 4096] * _FACTORS + _SHIFTS).min(axis=1))
+        least = np.minimum(least, (low[start:start + 4096] * factors + shifts).min(axis=1))
     return least
 
 
+def _sketch(least: np.ndarray) -> bytes:
+    """Eight bits of each value of a signature."""
+    return mixed(least.astype(np.uint64)).astype(np.uint8).tobytes()
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set size, set digest, band keys and 8-bit sketch of each text."""
     hashes = WordHashes()
@@ -85,24 +93,34 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes.append(len(shingles))
                 digests.append(blake2b(shingles.tobytes(), digest_size=16).digest())
                 bands.append(key.view(np.int64))
-                sketches.append(mixed(least.astype(np.uint64)).astype(np.uint8).tobytes())
+                sketches.append(_sketch(least))
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(c) for c in [*ROW, "doc_id"]), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
                 [*ROW, "doc_id", "n_shingles", "digest", "bands", "sketch"])
 
 
-def _sketches(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SKETCH)
+def _lengthen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Long sketch of each text."""
+    hashes = WordHashes()
+    for batch in batches:
+        sketches = [_sketch(signature(shingle_set(text.as_py(), hashes, SHINGLE_WORDS), LONG_SKETCH)) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("bands"), pa.array(sketches, pa.binary())],
+                                         ["node", "bands", "sketch"])
+
+
+def _sketches(column: pa.Array, functions: int = SKETCH) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, functions)
 
 
 def _may_be_similar(a: np.ndarray, b: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Of the pairs (left[i], right[i]) those that the batches leave over, and their matches."""
-    matches = np.zeros(len(left), np.int32)
-    for turn, least in enumerate(LEAST_MATCHES):
-        columns = slice(turn * BATCH, (turn + 1) * BATCH)
-        matches += (a[left, columns] == b[right, columns]).sum(axis=1, dtype=np.int32)
-        stay = matches >= least
+    """Of the pairs (left[i], right[i]) those that all looks at their sketches leave over, and their matches."""
+    matches, seen = np.zeros(len(left), np.int32), 0
+    for end, least in zip(LOOKS, LEAST_MATCHES):
+        if end > a.shape[1]:
+            break
+        matches += (a[left, seen:end] == b[right, seen:end]).sum(axis=1, dtype=np.int32)
+        stay, seen = matches >= least, end
         left, right, matches = left[stay], right[stay], matches[stay]
     return left, right, matches
 
@@ -140,7 +158,7 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _compare_cells(best_only: bool):
-    """Candidate pairs between components; with ``best_only``, just the best of a row for each other component."""
+    """Candidate pairs between components, by long sketches; with ``best_only``, by short ones and just the best of a row for each other component."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each asking row of a cell against the cell's members in other components."""
         for table in _whole_cells(batches):
@@ -148,7 +166,7 @@ def _compare_cells(best_only: bool):
             cells, band, node, root, asks, member = (
                 table.column(c).to_numpy() for c in ("cell", "band", "node", "root", "asks", "member"))
             keys = np.array(table.column("bands").combine_chunks().flatten()).reshape(-1, BANDS)
-            sketches = _sketches(table.column("sketch"))
+            sketches = _sketches(table.column("sketch"), SKETCH if best_only else LONG_SKETCH)
             ends = np.append(np.nonzero(cells[1:] != cells[:-1])[0] + 1, len(cells))
             start, found = 0, []
             for end in ends:
@@ -214,21 +232,33 @@ def _best_hubs(members: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.groupBy("a").agg(F.max_by("b", F.struct("matches", -F.col("b"))).alias("b"))
 
 
-def _still_apart(members: DataFrame, sets: DataFrame, roots: DataFrame, best_only: bool) -> DataFrame:
-    """Candidate pairs between components that share a bucket.
+def _mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components, with their component's root.
 
-    In each such bucket the largest component's members need no comparison
-    with each other. All others ask every member. Large buckets are cut into
-    blocks of asking rows and of members, and each pair of blocks is a cell.
+    Each bucket's ``main`` is its largest component, whose members need no
+    comparison with each other. All others ask every member. The numbers of
+    blocks are those that a large bucket's asking rows and members are cut into.
     """
     members = members.drop("hub").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     parts = members.groupBy("band", "key", "root").agg(F.count("*").alias("n"))
-    mixed_buckets = parts.groupBy("band", "key").agg(
+    buckets = parts.groupBy("band", "key").agg(
         F.sum("n").alias("size"), F.max("n").alias("largest"), F.max_by("root", F.struct("n", "root")).alias("main"),
         F.count("*").alias("parts")).where("parts > 1").select(
         "band", "key", "main", F.ceil(F.col("size") / BLOCK).alias("member_blocks"),
         F.ceil((F.col("size") - F.col("largest")) / BLOCK).alias("asking_blocks"))
-    rows = members.join(mixed_buckets, ["band", "key"]).join(sets.select("node", "bands", "sketch"), "node")
+    return members.join(buckets, ["band", "key"])
+
+
+def _long_sketches(apart: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The sets among ``apart`` with long sketches, made from their texts."""
+    wanted = sets.drop("sketch").join(apart.select("node").distinct(), "node", "left_semi")
+    return stored(texts.join(wanted, ROW).select("node", "bands", "text")
+                  .mapInArrow(_lengthen, "node long, bands array<long>, sketch binary"), "long-sketches")
+
+
+def _still_apart(apart: DataFrame, sets: DataFrame, best_only: bool) -> DataFrame:
+    """Candidate pairs between components that share a bucket; each pair of its blocks is a cell."""
+    rows = apart.join(sets.select("node", "bands", "sketch"), "node")
     own_member, own_asking = (F.pmod(F.xxhash64("node"), n) for n in ("member_blocks", "asking_blocks"))
     asks = F.col("root") != F.col("main")
     as_member = F.transform(F.sequence(F.lit(0).cast("long"), F.col("asking_blocks") - 1),
@@ -264,9 +294,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     links = _verified(_best_hubs(members, sets), sets, texts)
     roots = component_roots(links)
-    for best_only in (True, False):  # the best pairs join most of what belongs together, so that few are left for the whole search
-        links = links.union(_verified(_still_apart(members, sets, roots, best_only), sets, texts))
-        roots = component_roots(links)
+    # The best pairs join most of what belongs together, so that few are left for the whole search.
+    links = links.union(_verified(_still_apart(_mixed_buckets(members, roots), sets, best_only=True), sets, texts))
+    apart = stored(_mixed_buckets(members, component_roots(links)), "apart")
+    links = links.union(_verified(_still_apart(apart, _long_sketches(apart, sets, texts), best_only=False), sets, texts))
+    roots = component_roots(links)
 
     classes = equal.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     rows = described.select(*ROW, "node", "doc_id", "n_shingles", "digest").join(classes, "digest", "left")
