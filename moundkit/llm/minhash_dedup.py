@@ -9,9 +9,12 @@ the chosen miss probability. Survivors are verified on their full sets.
 Groups of near copies are not expanded into all pairs. Each document is first
 verified against the best match among its bands' smallest members. What is
 then still apart is compared with everything in its bands, in blocks: first
-for the best match in each other component, then for all that may be linked,
-so no link between components is lost. The sets left for that last search get
-longer signatures, which tell pairs just below the threshold from linked ones.
+for the best match in each other component, then for all that may be linked.
+The sets left for that last search get longer signatures, which tell pairs just
+below the threshold from linked ones. What the earlier searches drop wrongly,
+it finds. It misses a pair at the threshold in about 6 of a million cases: 5
+without a common band, and under 1 dropped by its sketches. More similar pairs
+are missed less often.
 """
 
 from __future__ import annotations
@@ -35,9 +38,13 @@ BANDS, BAND_HASHES = 32, 4  # a pair at the threshold misses all bands in 5 of a
 SKETCH, LONG_SKETCH = 256, 1024
 # Hash functions compared when a pair is judged anew.
 LOOKS = [*range(32, SKETCH + 1, 32), 512, LONG_SKETCH]
-MISS_PROBABILITY = 1e-3
+# Chance at each look that a dropped pair is linked. Nothing comes after the last search: all its looks together drop less
+# than one of a million pairs at the threshold.
+MISS_PROBABILITY, LAST_MISS_PROBABILITY = 1e-3, 5e-8
 # Members of one band's bucket that are compared in one piece.
 BLOCK = 2000
+# Pairs whose sketches are compared at once, short and long ones.
+SHORT_PAIRS, LONG_PAIRS = 1_000_000, 250_000
 
 _RANDOM = np.random.default_rng(6)
 _FACTORS = _RANDOM.integers(0, 2**32, LONG_SKETCH, dtype=np.uint32)[:, None] | np.uint32(1)
@@ -60,7 +67,7 @@ def least_matches(percent: int = SIMILAR_PERCENT, miss: float = MISS_PROBABILITY
     return least
 
 
-LEAST_MATCHES = least_matches()
+LEAST_MATCHES, LAST_LEAST_MATCHES = least_matches(), least_matches(miss=LAST_MISS_PROBABILITY)
 
 
 def signature(shingles: np.ndarray, functions: int = SKETCH) -> np.ndarray:
@@ -113,10 +120,11 @@ def _sketches(column: pa.Array, functions: int = SKETCH) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, functions)
 
 
-def _may_be_similar(a: np.ndarray, b: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+def _may_be_similar(a: np.ndarray, b: np.ndarray, left: np.ndarray, right: np.ndarray,
+                    least_matches: list[int] = LEAST_MATCHES) -> tuple[np.ndarray, ...]:
     """Of the pairs (left[i], right[i]) those that all looks at their sketches leave over, and their matches."""
     matches, seen = np.zeros(len(left), np.int32), 0
-    for end, least in zip(LOOKS, LEAST_MATCHES):
+    for end, least in zip(LOOKS, least_matches):
         if end > a.shape[1]:
             break
         matches += (a[left, seen:end] == b[right, seen:end]).sum(axis=1, dtype=np.int32)
@@ -159,6 +167,8 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _compare_cells(best_only: bool):
     """Candidate pairs between components, by long sketches; with ``best_only``, by short ones and just the best of a row for each other component."""
+    functions, at_once, least = (SKETCH, SHORT_PAIRS, LEAST_MATCHES) if best_only else (LONG_SKETCH, LONG_PAIRS, LAST_LEAST_MATCHES)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each asking row of a cell against the cell's members in other components."""
         for table in _whole_cells(batches):
@@ -166,16 +176,16 @@ def _compare_cells(best_only: bool):
             cells, band, node, root, asks, member = (
                 table.column(c).to_numpy() for c in ("cell", "band", "node", "root", "asks", "member"))
             keys = np.array(table.column("bands").combine_chunks().flatten()).reshape(-1, BANDS)
-            sketches = _sketches(table.column("sketch"), SKETCH if best_only else LONG_SKETCH)
+            sketches = _sketches(table.column("sketch"), functions)
             ends = np.append(np.nonzero(cells[1:] != cells[:-1])[0] + 1, len(cells))
             start, found = 0, []
             for end in ends:
                 queries, members = start + np.nonzero(asks[start:end])[0], start + np.nonzero(member[start:end])[0]
                 start = end
-                for some in np.array_split(queries, -(-len(queries) * len(members) // 1_000_000) or 1):
+                for some in np.array_split(queries, -(-len(queries) * len(members) // at_once) or 1):
                     once = ~asks[members] | (node[some][:, None] < node[members])  # of two that ask, the smaller node does
                     i, j = np.nonzero(once & (root[some][:, None] != root[members]))
-                    left, right, matches = _may_be_similar(sketches, sketches, some[i], members[j])
+                    left, right, matches = _may_be_similar(sketches, sketches, some[i], members[j], least)
                     same = keys[left] == keys[right]
                     first = same.argmax(axis=1) == band[left]  # pairs that share several bands count in the first
                     left, right, matches = left[first], right[first], matches[first]

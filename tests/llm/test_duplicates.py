@@ -55,6 +55,13 @@ def test_near_duplicates_match_brute_force(docs, rows):
     assert len({r.component_id for r in found if r.n_shingles}) < len({r[0] for r in rows})
 
 
+def test_pairs_at_the_threshold_are_linked(spark):
+    # Made-up words: of each pair's 160 shingles, 120 are in both texts.
+    pairs = [[" ".join(f"{end if at >= 124 else 'w'}{pair}.{at}" for at in range(144)) for end in "xy"] for pair in range(1000)]
+    docs = spark.createDataFrame([(2 * i + j, text) for i, pair in enumerate(pairs) for j, text in enumerate(pair)], "doc_id long, text string")
+    assert [r.doc_id for r in near_duplicates(docs).collect() if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_dropping_keeps_columns_and_one_row_of_each_group(docs, no_docs):
     for drop, describe in ((drop_exact_duplicates, exact_duplicates), (drop_near_duplicates, near_duplicates)):
         left = drop(docs)
