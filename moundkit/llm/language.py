@@ -16,14 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundkit.llm.tables import read_documents, sampled
+from moundkit.llm.tables import read_documents
+from moundkit.operators.joins import broadcast_within
 
 UNKNOWN = "und"
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
-# Documents that the network is fitted on, about, and windows of each.
-SAMPLE_DOCUMENTS, SAMPLE_WINDOWS = 4_000, 2
+# Documents that the network is fitted on, about: so many of all, and of each language at least so many or all that it has.
+SAMPLE_DOCUMENTS, LANGUAGE_DOCUMENTS = 4_000, 1_000
+SAMPLE_WINDOWS = 2  # of each document
 BATCH_WINDOWS = 128
 LETTER = re.compile(r"[^\W\d_]")
 # ASCII signs, digits and white space all become a space.
@@ -126,12 +128,22 @@ def _sample_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(languages, pa.string()), pa.array(rows, pa.binary())], ["lang", "window"])
 
 
+def _sample_documents(known: DataFrame) -> DataFrame:
+    """Documents to learn from, chosen by their id; a rare language has a larger share of its own drawn."""
+    counts = known.groupBy("lang").count().collect()
+    total = sum(n for _, n in counts)
+    shares = known.sparkSession.createDataFrame(
+        [(lang, max(SAMPLE_DOCUMENTS / total, LANGUAGE_DOCUMENTS / n)) for lang, n in counts], "lang string, share double")
+    draw = F.pmod(F.xxhash64(F.lit(SAMPLE_DOCUMENTS), "id"), F.lit(10**15)) / 10**15
+    return known.join(broadcast_within(shares, len(counts)), "lang").where(draw < F.col("share"))
+
+
 def fit_language(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  language_column: str = "lang") -> tuple[ByteNetwork | None, list[str]]:
     """The network and its languages, from a sample of texts with a known language; no network without any."""
     known = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"),
                         F.col(language_column).cast("string").alias("lang")).where("lang IS NOT NULL AND id IS NOT NULL AND text IS NOT NULL")
-    known = sampled(known.where(~held_out("id")), SAMPLE_DOCUMENTS, "id")
+    known = _sample_documents(known.where(~held_out("id")))
     found = sorted(known.select("lang", "text").mapInArrow(_sample_windows, "lang string, window binary").collect())
     languages = sorted({row["lang"] for row in found})
     if not found:

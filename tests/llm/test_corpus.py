@@ -134,6 +134,12 @@ def test_held_out_accuracy(spark, sf_dir):
     assert len(named) > 100 and (named["lang_pred"] == named["lang"]).mean() > 0.97
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_DOCUMENTS", 40)
+    docs = spark.createDataFrame([(i, f"some words {i}", "rare" if i < 8 else "common") for i in range(4000)], "doc_id long, text string, lang string")
+    assert language.fit_language(docs)[1] == ["common", "rare"]
+
+
 def test_classifiers_on_odd_rows(spark, docs, no_docs):
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert {r.score for r in quality.quality_scores(docs, none).collect()} == {1.0}
