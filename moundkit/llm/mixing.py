@@ -135,11 +135,12 @@ def mix_plan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     blocks = blocks.mapInPandas(to_shards, "source_no int, block long, repeats int, part long, shards array<int>")
     rows = rows.select(*ROW, "doc_id", "size", "source_size", "target", "draw", "source_no", "block").join(
         blocks, ["source_no", "block"])
-    cut = rows.where("part IS NOT NULL")
+    to_fill = F.col("part").isNotNull() & (F.col("size") > 0)  # documents without words always fit
+    cut = rows.where(to_fill)
     filled = cut.select(*ROW, "draw", "size", "source_no", "block", "repeats", "part").groupBy("source_no", "block").applyInPandas(
         _fill_cut_block, "_row_file long, _row_at long, draw long, size long, source_no int, block long, repeats int")
     filled = cut.drop("repeats").join(filled.select(*ROW, "repeats"), ROW)
-    return rows.where("part IS NULL").unionByName(filled).select(
+    return rows.where(~to_fill).unionByName(filled).select(
         *ROW, "doc_id", "size", "source_size", "target", (F.col("repeats") * F.col("size")).alias("taken"),
         "repeats", F.slice("shards", F.lit(1), F.col("repeats")).alias("shards"), "draw")
 

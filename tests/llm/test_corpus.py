@@ -53,6 +53,19 @@ def test_repeated_rows_are_spread_over_blocks(spark):
     assert len(plan) == 400 and len({r.draw for r in plan}) == 400 and sum(r.taken for r in plan) == 1200
 
 
+def test_documents_without_words_stay_out_of_the_fill(spark, monkeypatch):
+    fill = mixing._fill_cut_block
+
+    def only_words(rows):
+        assert rows["size"].min() > 0
+        return fill(rows)
+
+    monkeypatch.setattr(mixing, "_fill_cut_block", only_words)
+    rows = [(i, None if i % 3 else "a b c", f"s{i % 2}") for i in range(600)]
+    plan = mixing.mix_plan(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_words=1000).collect()
+    assert len(plan) == 600 and {r.repeats for r in plan if r.size == 0} == {1, 2}
+
+
 def test_packing_places_every_token_once(docs, rows, no_docs):
     packed = packing.pack_documents(docs, lengths=(64, 256, 1024), group_pieces=30).toPandas()
     sizes = [len((r[1] or "").encode().split()) + 1 for r in rows]
