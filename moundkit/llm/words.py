@@ -46,3 +46,12 @@ def shingle_set(text: str | None, hashes: WordHashes, width: int) -> np.ndarray:
     for at in range(width):
         runs = runs * _FACTOR + words[at:at + count]
     return np.unique(mixed(runs))
+
+
+# Letters, digits and all bytes beyond ASCII stay; the others become spaces.
+_SPACED = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """Runs of letters, digits and characters beyond ASCII, lower-cased from A to Z."""
+    return (text or "").encode("utf-8", "surrogatepass").lower().translate(_SPACED).split()
