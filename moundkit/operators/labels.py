@@ -60,6 +60,12 @@ def label_pitches(pitches: DataFrame, run_values: DataFrame,
                          F.coalesce("delta_run_exp", "delta_run_exp_des").alias("target"))
 
 
+def label_rows(labelled: DataFrame, *more: str, classes: dict[str, str] = DESCRIPTION_CLASSES) -> DataFrame:
+    """The label columns of labelled pitches (and ``more``), with the result text standardized as the lookup used it."""
+    standardized = standardize_description(F.col("play_description"), classes).alias("play_description")
+    return labelled.select(*(standardized if c == "play_description" else c for c in LABEL_COLUMNS), *more)
+
+
 def label_source(labelled: DataFrame) -> DataFrame:
     """Where each labelled row's run value came from: event, description or none."""
     return labelled.withColumn(

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from moundkit.functions.dates import as_text, next_monday, strict_date
 from moundkit.operators import model as mdl
 from moundkit.operators.ids import with_dense_ids
-from moundkit.operators.labels import LABEL_COLUMNS, label_pitches
-from moundkit.plans.sql_common import LABELLED_PITCHES_SQL
+from moundkit.operators.labels import label_pitches, label_rows
+from moundkit.plans.sql_common import DESCRIPTION_CASE_SQL, LABELLED_PITCHES_SQL
 from moundkit.session import new_work_dir
 from moundkit.sources.tables import clear_run_partitions, read_run_partitions, read_table, write_run_partitions
 
@@ -79,7 +79,7 @@ def assign_runs(labelled: DataFrame, first_monday: str, last_monday: str) -> Dat
 
 def write_label_partitions(labelled: DataFrame, root: str, first_monday: str, last_monday: str) -> None:
     """Write each requested run's labelled pitches to its own partition, replacing only those."""
-    rows = assign_runs(labelled, first_monday, last_monday).select(*LABEL_COLUMNS, "execution_date")
+    rows = label_rows(assign_runs(labelled, first_monday, last_monday), "execution_date")
     write_run_partitions(rows, root)
     day = strict_date("game_date")
     held = {r[0] for r in assign_runs(labelled.select("game_date").where(day.isNotNull()).distinct(), first_monday, last_monday)
@@ -111,7 +111,8 @@ def weekly_label_partitions(spark: SparkSession, data_dir: str, first_monday: st
 
 
 WEEKLY_LABEL_PARTITIONS_SQL = f"""
-SELECT pitch_id, event_type, play_description, balls, strikes, delta_run_exp, delta_run_exp_des, target,
+SELECT pitch_id, event_type, {DESCRIPTION_CASE_SQL} AS play_description, balls, strikes,
+       delta_run_exp, delta_run_exp_des, target,
        strftime(d + CAST(8 - isodow(d) AS INTEGER), '%Y-%m-%d') AS execution_date
 FROM (SELECT *, CASE WHEN regexp_matches(game_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
                      THEN TRY_CAST(game_date AS DATE) END AS d

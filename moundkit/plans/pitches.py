@@ -30,14 +30,15 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- labelling -------------------------------------------------------------
 
 PITCH_LABELS_SQL = f"""
-SELECT pitch_id, event_type, play_description, balls, strikes, delta_run_exp, delta_run_exp_des, target
+SELECT pitch_id, event_type, {DESCRIPTION_CASE_SQL} AS play_description, balls, strikes,
+       delta_run_exp, delta_run_exp_des, target
 FROM ({LABELLED_PITCHES_SQL})
 """
 
 
 def pitch_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pitch with its run value: from the event, else the standardized description."""
-    return _labelled(spark, data_dir).select(*lab.LABEL_COLUMNS)
+    return lab.label_rows(_labelled(spark, data_dir))
 
 
 LABEL_SOURCE_COUNTS_SQL = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from moundkit.operators.labels import LABEL_COLUMNS, label_pitches
+from moundkit.operators.labels import label_pitches, label_rows
 from moundkit.schemas import PITCH_SCHEMA
 
 
@@ -28,7 +28,7 @@ def label_pitch_stream(pitches: DataFrame, run_values: DataFrame, sink: str, che
     run-value table; the file source and sink record processed files and
     committed batches in the checkpoint, so no file is labelled twice.
     """
-    labelled = label_pitches(pitches, run_values).select(*LABEL_COLUMNS)
+    labelled = label_rows(label_pitches(pitches, run_values))
     writer = (labelled.writeStream.format("parquet").outputMode("append")
               .option("path", sink).option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"availableNow": True})))

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from moundkit.operators.features import add_fastball_features
-from moundkit.operators.labels import label_pitches, unlabelled_pitches
+from moundkit.operators.labels import label_pitches, label_rows, unlabelled_pitches
 from moundkit.schemas import PITCH_SCHEMA, RUN_VALUE_SCHEMA
 
 
@@ -69,9 +69,9 @@ def test_hand_computed_labels(spark):
         [("home_run", 0, 0, 1.40625), ("hit_into_play", 1, 0, 0.0625), ("swinging_strike", 0, 2, -0.140625),
          ("foul", 0, 2, -0.03125), ("ball", 0, 0, 0.0625)], RUN_VALUE_SCHEMA)
     labelled = label_pitches(pitches, rv)
-    got = {r.pitch_id: (r.play_description, r.target) for r in labelled.collect()}
-    assert got == {1: ("In play, run(s)", 1.40625), 2: ("In play, no out", 0.0625), 3: ("Foul Tip", -0.140625),
-                   4: ("Automatic Ball", None), 5: ("Ball", None)}
+    got = {r.pitch_id: (r.play_description, r.target) for r in label_rows(labelled).collect()}
+    assert got == {1: ("hit_into_play", 1.40625), 2: ("hit_into_play", 0.0625), 3: ("swinging_strike", -0.140625),
+                   4: ("Automatic Ball", None), 5: ("ball", None)}
     report = {(r.play_description, r.balls): r.pitches for r in unlabelled_pitches(labelled).collect()}
     assert report == {("Automatic Ball", 0): 1, ("ball", None): 1}
 

@@ -149,12 +149,24 @@ def test_mistyped_fields_leave_siblings(spark):
     # Invented payloads for the test.
     values = ['{"gamePk": "x", "gameDate": "2024-05-01T18:00:00Z", "teams": {"home": {"team": {"id": 7, "name": "Ölm"}}}}',
               '{"gamePk": 3000000000, "gameDate": "2024-05-02T18:00:00Z", "teams": {"away": {"team": {"id": "q", "name": "Arv"}}}}',
-              '{"gamePk": 5, "gameDate": 20240503}']
+              '{"gamePk": 5, "gameDate": 20240503, "teams": {"home": {"team": {"id": 8, "name": 12}}}}']
     rows = {r.offset: r for r in msg.parse_topic(_messages(spark, values)).collect()}
     assert rows[0].gamePk is None and rows[0].gameDate == "2024-05-01T18:00:00Z"
     assert rows[0].teams.home.team.id == 7 and rows[0].teams.home.team.name == "Ölm"
     assert rows[1].gamePk is None and rows[1].teams.away.team.id is None and rows[1].teams.away.team.name == "Arv"
-    assert rows[2].gamePk == 5
+    assert rows[2].gamePk == 5 and rows[2].gameDate is None
+    assert rows[2].teams.home.team.id == 8 and rows[2].teams.home.team.name is None and rows[2].teams.away is None
+    state = msg.current_game_state(_messages(spark, values)).collect()
+    assert [(r.game_pk, r.game_date, r.home_team_id, r.home_team_name) for r in state] == [(5, None, 8, None)]
+
+
+def test_only_whole_json_objects_count(spark):
+    # Deliberately broken payloads made up for the test.
+    good = ['{"gamePk": 5}', ' {"gamePk": 5}\n', '{"a": "] }", "gamePk": 5}', '{"gamePk": 5, "b": [1, [2]]}']
+    bad = ['{"gamePk": 5}] junk', '{"gamePk": 5}, {"gamePk": 6}', '{"gamePk": 5} x', '{"gamePk": 5}]', '{"gamePk": 5},', '[{"gamePk": 5}]',
+           '{"gamePk": 5}],[1', '{"gamePk": 5']
+    rejected = {r.offset for r in msg.quarantined_messages(_messages(spark, good + bad)).collect()}
+    assert rejected == set(range(len(good), len(good + bad)))
 
 
 _game_strategy = st.fixed_dictionaries({"gamePk": st.one_of(st.integers(1, 3_000_000_000), st.just("x"), st.none()),
