@@ -9,10 +9,10 @@ baseline falls back to the pitcher's own maximum of that measurement over all
 seasons and pitch types.
 
 Plan shape: one aggregation over the pitches builds a small summary per
-(pitcher, season, pitch type); the baselines are derived from that summary and
-broadcast to the pitch rows after a size check.  The pitch rows themselves are
-never shuffled, so a pitcher holding a large share of all pitches does not
-create a hot partition.
+(pitcher, season, pitch type); from it comes one baseline per pitcher and
+season, fallbacks filled in, which is broadcast to the pitch rows after a size
+check.  Beyond that size the pitch rows are shuffled once, and a pitcher with a
+large share of them is dealt to several tasks.
 """
 
 from __future__ import annotations
@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundkit.functions.dates import season_text
-from moundkit.operators.joins import (DEFAULT_BROADCAST_ROWS, bound_fits, broadcast_within,
-                                      lookup_key, materialize_small)
+from moundkit.operators.joins import DEFAULT_BROADCAST_ROWS, HOT_KEY_ROWS, join_lookup, materialize_small
 
 # Pitch types that count as fastballs when choosing the baseline pitch.
 FASTBALL_TYPES = ["SI", "FF", "FC"]
@@ -93,60 +92,50 @@ def pitcher_fallback(summary: DataFrame) -> DataFrame:
                  F.max("_max_ax").alias("max_ax")))
 
 
-def fastball_baselines(pitches: DataFrame, fastball_types: list[str] = FASTBALL_TYPES) -> tuple[DataFrame, DataFrame, int]:
-    """Primary fastball per pitcher-season and fallback maxima per pitcher of ``pitches``.
+BASELINES = ["avg_fastball_speed", "avg_fastball_az", "avg_fastball_ax"]
 
-    Also returns the row count of the written summary both come from; each
-    has at most that many rows.  Counting a written Parquet table reads only
-    its file footers.
+
+def season_baselines(pitches: DataFrame, fastball_types: list[str] = FASTBALL_TYPES) -> tuple[DataFrame, int]:
+    """What the pitches of each pitcher and season are compared with, and a bound on the number of these rows.
+
+    The season's primary fastball, with the pitcher's maxima for what it lacks.
+    Null ids and seasons have rows of their own, which only get maxima. The
+    bound is the row count of the written summary that all this comes from.
     """
     summary = materialize_small(pitch_group_summary(mirror_pitches(pitches)), "pitch-summary")
-    return primary_fastball(fastball_profile(summary, fastball_types)), pitcher_fallback(summary), summary.count()
+    primary = primary_fastball(fastball_profile(summary, fastball_types)).withColumnRenamed("year", YTEXT)
+    fallback = pitcher_fallback(summary).withColumnRenamed("pitcher_id", "_f_pitcher")
+    seasons = summary.select("pitcher_id", YTEXT).distinct().join(primary, ["pitcher_id", YTEXT], "left")
+    filled = seasons.join(fallback, F.col("pitcher_id").eqNullSafe(F.col("_f_pitcher")), "left").select(
+        "pitcher_id", YTEXT, "fastball_type", "fastball_count",
+        *(F.coalesce(c, f"max_{c.rsplit('_', 1)[1]}").alias(c) for c in BASELINES))
+    return filled, summary.count()
+
+
+def with_differentials(mirrored: DataFrame) -> DataFrame:
+    """Differences from the attached baseline: signed for speed and ``az``, absolute for ``ax``."""
+    return mirrored.withColumns({
+        "speed_diff": F.col("start_speed") - F.col("avg_fastball_speed"),
+        "az_diff": F.col("az") - F.col("avg_fastball_az"),
+        "ax_diff": F.abs(F.col("ax") - F.col("avg_fastball_ax")),
+    })
 
 
 def add_fastball_features(pitches: DataFrame, fastball_types: list[str] = FASTBALL_TYPES,
-                          max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                          max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, known: DataFrame | None = None,
+                          hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Keep every input row and column; mirror ``ax``/``x0``, attach the baseline and diffs.
 
     Adds ``year`` (int), ``fastball_type``, ``fastball_count``,
     ``avg_fastball_{speed,az,ax}``, ``speed_diff``, ``az_diff`` and the
     absolute ``ax_diff``.  Season matching uses the text season, so rows whose
     date does not start with a year still group and match as the text does.
+    The baselines come from ``pitches`` itself, or from the pitches ``known``.
     """
-    primary, fallback, summary_rows = fastball_baselines(pitches, fastball_types)
-    fallback = broadcast_within(fallback.withColumnRenamed("pitcher_id", "_f_pitcher"), summary_rows,
-                                max_broadcast_rows)
-    mirrored = mirror_pitches(pitches)
-    primary = primary.withColumnRenamed("pitcher_id", "_p_pitcher").withColumnRenamed("year", "_p_year")
-    if bound_fits(primary, summary_rows, max_broadcast_rows):
-        small = F.broadcast(primary)
-        with_primary = mirrored.join(small, (mirrored["pitcher_id"] == small["_p_pitcher"])
-                                     & (mirrored[YTEXT] == small["_p_year"]), "left")
-    else:
-        # Shuffle join on one key; rows with a null pitcher or season cannot
-        # match and are spread by a salt instead of sharing one partition.
-        salt = F.xxhash64("pitch_id") if "pitch_id" in mirrored.columns else F.xxhash64(*mirrored.columns)
-        keyed = mirrored.withColumn("_p_key", lookup_key(F.col("pitcher_id"), F.col(YTEXT), salt=salt))
-        keys = primary.where(F.col("_p_pitcher").isNotNull() & F.col("_p_year").isNotNull()).withColumn(
-            "_p_key", lookup_key(F.col("_p_pitcher"), F.col("_p_year"), salt=F.lit(0)))
-        with_primary = keyed.join(keys, "_p_key", "left").drop("_p_key")
-    joined = with_primary.join(fallback, with_primary["pitcher_id"].eqNullSafe(fallback["_f_pitcher"]), "left")
-    speed = F.coalesce("avg_fastball_speed", "max_speed")
-    az = F.coalesce("avg_fastball_az", "max_az")
-    ax = F.coalesce("avg_fastball_ax", "max_ax")
-    return (joined
-            .withColumns({
-                "avg_fastball_speed": speed,
-                "avg_fastball_az": az,
-                "avg_fastball_ax": ax,
-                "year": F.col(YTEXT).try_cast("int"),
-            })
-            .withColumns({
-                "speed_diff": F.col("start_speed") - F.col("avg_fastball_speed"),
-                "az_diff": F.col("az") - F.col("avg_fastball_az"),
-                "ax_diff": F.abs(F.col("ax") - F.col("avg_fastball_ax")),
-            })
-            .drop("_p_pitcher", "_p_year", "_f_pitcher", "max_speed", "max_az", "max_ax", YTEXT))
+    baselines, bound = season_baselines(pitches if known is None else known, fastball_types)
+    mirrored = mirror_pitches(pitches).drop("fastball_type", "fastball_count", *BASELINES)
+    joined = join_lookup(mirrored, baselines, ["pitcher_id", YTEXT], bound, max_broadcast_rows, hot_rows)
+    return with_differentials(joined.withColumn("year", F.col(YTEXT).try_cast("int"))).drop(YTEXT)
 
 
 FEATURE_COLUMNS = ["pitch_id", "pitcher_id", "year", "pitcher_hand", "pitch_type", "start_speed",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,6 +88,48 @@ def lookup_key(*cols: Column, salt: Column) -> Column:
     return F.when(any_null, unmatched).otherwise(key)
 
 
+# Rows of one key that a shuffle join leaves together; a key with more is dealt to several tasks.
+HOT_KEY_ROWS = 1_000_000
+
+
+def _same_keys(keys: list[str], other: str = "") -> Column:
+    """Equality of ``keys``, under the prefix ``other``, with the columns ``_of_<key>``; null matches null."""
+    return reduce(Column.__and__, (F.col(f"{other}{c}").eqNullSafe(F.col(f"_of_{c}")) for c in keys))
+
+
+def _hot_keys(rows: DataFrame, keys: list[str], hot_rows: int) -> DataFrame:
+    """Keys with more than ``hot_rows`` rows, and how many parts each is dealt to."""
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / hot_rows).alias("_parts")).where("_parts > 1")
+    return materialize_small(counts.select(*(F.col(c).alias(f"_of_{c}") for c in keys), "_parts"), "hot-keys")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], lookup_rows: int | None = None,
+                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Every row of ``rows`` with the columns of ``lookup`` for its keys, null where there are none.
+
+    ``lookup`` has one row for each combination of ``keys``; a null key matches
+    a null key. It is broadcast if it has few rows (``lookup_rows`` bounds their
+    number without a count). Otherwise both sides are shuffled, and keys with
+    very many rows are split: their rows are dealt to several tasks in turn, and
+    each task gets a copy of the lookup row. ``rows`` must come in a fixed order,
+    as from files. A stream's batches are not split.
+    """
+    added = [c for c in lookup.columns if c not in keys]
+    lookup = lookup.select(*(F.col(c).alias(f"_of_{c}") for c in keys), *added)
+    small = fits_broadcast(lookup, max_broadcast_rows) if lookup_rows is None else bound_fits(lookup, lookup_rows, max_broadcast_rows)
+    if small or rows.isStreaming:
+        lookup = F.broadcast(lookup) if small else lookup
+        return rows.join(lookup, _same_keys(keys), "left").select(*rows.columns, *added)
+    hot = bounded_broadcast(_hot_keys(rows, keys, hot_rows))
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = rows.join(hot, _same_keys(keys), "left").select(*rows.columns, F.pmod(F.monotonically_increasing_id(), parts).alias("_part"))
+    held = lookup.withColumnsRenamed({f"_of_{c}": f"_own_{c}" for c in keys})
+    copies = held.join(hot, _same_keys(keys, "_own_"), "left").select(
+        *(F.col(f"_own_{c}").alias(f"_of_{c}") for c in keys), *added,
+        F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("_of__part"))
+    return dealt.join(copies, _same_keys([*keys, "_part"]), "left").select(*rows.columns, *added)
+
+
 def materialize_small(df: DataFrame, label: str = "summary") -> DataFrame:
     """Write a derived table to the shared work folder and read it back.
 

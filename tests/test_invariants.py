@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from moundkit.functions.descriptions import DESCRIPTION_CLASSES
-from moundkit.operators.features import add_fastball_features, fastball_baselines
+from moundkit.operators.features import YTEXT, add_fastball_features, season_baselines
 from moundkit.operators.labels import label_pitches
 from moundkit.plans.model import PREDICTION_SCHEMA, run_weekly_model_job
 from moundkit.schemas import PITCH_SCHEMA, RUN_VALUE_SCHEMA
@@ -23,9 +23,9 @@ def test_features_keep_rows_and_survive_repartitioning(spark, odd_dir):
     cols = ["pitch_id", "year", "fastball_type", "speed_diff", "az_diff", "ax_diff"]
     shuffled = add_fastball_features(pitches.repartition(7, "pitch_type"))
     assert_same_rows(rows_of(shuffled, cols), rows_of(feats, cols))
-    primary, _, bound = fastball_baselines(pitches)
-    assert primary.count() <= bound
-    assert primary.count() == primary.select("pitcher_id", "year").distinct().count()
+    baselines, bound = season_baselines(pitches)
+    assert baselines.count() <= bound
+    assert baselines.count() == baselines.select("pitcher_id", YTEXT).distinct().count()
 
 
 def test_labels_keep_rows_without_repeated_keys(spark, sf_dir):
