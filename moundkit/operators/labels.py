@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moundkit.functions.descriptions import (DESCRIPTION_CLASSES,
                                              is_known_description,
                                              standardize_description)
-from moundkit.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, lookup_key
+from moundkit.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, join_lookup, lookup_key
 
 LABEL_COLUMNS = ["pitch_id", "event_type", "play_description", "balls", "strikes",
                  "delta_run_exp", "delta_run_exp_des", "target"]
@@ -66,6 +66,16 @@ def label_rows(labelled: DataFrame, *more: str, classes: dict[str, str] = DESCRI
     return labelled.select(*(standardized if c == "play_description" else c for c in LABEL_COLUMNS), *more)
 
 
+def with_label_flag(pitches: DataFrame, run_values: DataFrame, classes: dict[str, str] = DESCRIPTION_CLASSES) -> DataFrame:
+    """Add ``labelled``: whether the pitch has any run value. No pitch is repeated, however many it matches."""
+    keys = run_values.where("event IS NOT NULL AND balls IS NOT NULL AND strikes IS NOT NULL AND delta_run_exp IS NOT NULL")
+    keys = keys.select("event", "balls", "strikes").distinct()
+    flagged = pitches.withColumn("_result", standardize_description(F.col("play_description"), classes))
+    for column, flag in (("event_type", "_by_event"), ("_result", "_by_result")):
+        flagged = join_lookup(flagged, keys.withColumnRenamed("event", column).withColumn(flag, F.lit(True)), [column, "balls", "strikes"])
+    return flagged.withColumn("labelled", F.coalesce("_by_event", "_by_result", F.lit(False))).drop("_result", "_by_event", "_by_result")
+
+
 def label_source(labelled: DataFrame) -> DataFrame:
     """Where each labelled row's run value came from: event, description or none."""
     return labelled.withColumn(

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -44,7 +45,8 @@ class GBTSettings:
     features: list[str] = field(default_factory=lambda: list(MODEL_FEATURES))
 
 
-def _present(c: str):
+def present(c: str):
+    """The column has a value that is neither null nor NaN."""
     return F.col(c).isNotNull() & ~F.isnan(F.col(c))
 
 
@@ -54,10 +56,12 @@ def labelled_features(pitches: DataFrame, run_values: DataFrame) -> DataFrame:
 
 
 def usable_row(features: list[str] = MODEL_FEATURES):
-    cond = _present("target")
-    for c in features:
-        cond = cond & _present(c)
-    return cond
+    """The row can train or test a model: target and features are present."""
+    return present("target") & features_present(features)
+
+
+def features_present(features: list[str] = MODEL_FEATURES):
+    return reduce(Column.__and__, map(present, features))
 
 
 def model_rows(labelled: DataFrame, features: list[str] = MODEL_FEATURES) -> DataFrame:
@@ -89,12 +93,7 @@ def materialize_model_input(labelled: DataFrame, folder: str,
     m = obs.get
     dropped = m["rows"] - m["kept"]
     log.info("model input: %d rows kept, %d dropped for null or NaN values", m["kept"], dropped)
-    # Candidate split points are sampled per partition, so the rows' layout must
-    # follow from the data alone for the model to be the same on any cluster.
-    rows = labelled.sparkSession.read.parquet(folder)
-    parts = max(LEAST_PARTITIONS, -(-m["kept"] // ROWS_PER_PARTITION))
-    rows = rows.repartition(parts, "pitch_id").sortWithinPartitions("pitch_id", *features, "target")
-    return ModelInput(rows, m["rows"], dropped)
+    return ModelInput(in_training_layout(labelled.sparkSession.read.parquet(folder), m["kept"], features), m["rows"], dropped)
 
 
 # Layout of the model rows for training, whatever the number of cores.
@@ -102,6 +101,16 @@ LEAST_PARTITIONS = 16
 ROWS_PER_PARTITION = 1_000_000
 
 
+def in_training_layout(rows: DataFrame, count: int, features: list[str] = MODEL_FEATURES) -> DataFrame:
+    """The ``count`` rows in an order that follows from the data alone.
+
+    Candidate split points are sampled per partition, so only then is the
+    fitted model the same on any cluster.
+    """
+    parts = max(LEAST_PARTITIONS, -(-count // ROWS_PER_PARTITION))
+    return rows.repartition(parts, "pitch_id").sortWithinPartitions("pitch_id", *features, "target")
+
+
 def split_column(key: str = "pitch_id", copy: str = "_copy", seed: int = 42, test_percent: int = 20):
     """'test' or 'train' from a keyed hash: ``md5('<seed>:<key>')``, first 8 hex digits, mod 100.
 

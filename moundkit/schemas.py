@@ -59,6 +59,14 @@ SCHEDULE_BODY_SCHEMA = T.StructType([
     ]))),
 ])
 
+# Held-out predictions as each weekly model run stores them, with the features it saw.
+WEEKLY_PREDICTION_SCHEMA = T.StructType([
+    T.StructField("execution_date", T.StringType()),
+    T.StructField("pitch_id", T.LongType()),
+    *(T.StructField(name, T.DoubleType()) for name in (
+        "speed_diff", "az_diff", "ax_diff", "start_speed", "x0", "z0", "ax", "az", "vx0", "vy0", "vz0", "target", "prediction")),
+])
+
 # Messages of the game topic, as a Kafka source yields them.
 TOPIC_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moundkit.schemas import (PITCH_SCHEMA, RUN_VALUE_SCHEMA,
-                              SCHEDULE_RESPONSE_SCHEMA, TOPIC_SCHEMA)
+                              SCHEDULE_RESPONSE_SCHEMA, TOPIC_SCHEMA,
+                              WEEKLY_PREDICTION_SCHEMA)
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "pitches": PITCH_SCHEMA,
     "run_values": RUN_VALUE_SCHEMA,
     "schedule_responses": SCHEDULE_RESPONSE_SCHEMA,
     "game_messages": TOPIC_SCHEMA,
+    "weekly_predictions": WEEKLY_PREDICTION_SCHEMA,
 }
 
 
@@ -74,6 +76,15 @@ def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, d
     return data_dir, {"pathGlobFilter": path.rsplit("/", 1)[-1]}
 
 
+def stored_runs(spark: SparkSession, root: str, partition_col: str = "execution_date") -> set[str]:
+    """Runs that have a partition under ``root``."""
+    if not path_exists(spark, root):
+        return set()
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    names = (status.getPath().getName() for status in folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder))
+    return {name.split("=", 1)[1] for name in names if name.startswith(f"{partition_col}=")}
+
+
 def clear_run_partitions(df: DataFrame, root: str, empty_runs: list[str], partition_col: str = "execution_date",
                          fmt: str = "parquet") -> None:
     """Replace what earlier runs left in the partitions of ``empty_runs`` with no rows; ``df`` gives the columns."""
@@ -90,9 +101,11 @@ def write_run_partitions(df: DataFrame, root: str, partition_col: str = "executi
 
     Only the partitions present in ``df`` are replaced (dynamic overwrite), so
     re-running one weekly run never touches the folders of other runs.  Runs
-    that may have lost all their rows go through ``clear_run_partitions``.
+    that may have lost all their rows go through ``clear_run_partitions``.  Rows
+    are gathered by run first, large runs in several files; else every task
+    would write a file for each run it meets.
     """
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)
        .format(fmt)

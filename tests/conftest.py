@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from moundkit.session import RECOMMENDED_CONF, ensure_checkpoint_dir
 
-TABLES = ["pitches", "run_values", "schedule_responses", "game_messages"]
+TABLES = ["pitches", "run_values", "schedule_responses", "game_messages", "weekly_predictions"]
 
 
 def data_root() -> str:
