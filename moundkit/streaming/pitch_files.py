@@ -1,11 +1,14 @@
-"""Streaming labelling of pitch export files as they land in a folder."""
+"""Streaming jobs over pitch export files as they land in a folder: labelling and scoring."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from moundkit.operators.features import add_fastball_features
 from moundkit.operators.labels import label_pitches, label_rows
+from moundkit.operators.model import features_present, score
 from moundkit.schemas import PITCH_SCHEMA
 
 
@@ -33,3 +36,19 @@ def label_pitch_stream(pitches: DataFrame, run_values: DataFrame, sink: str, che
               .option("path", sink).option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"availableNow": True})))
     return writer.start()
+
+
+def score_pitch_stream(pitches: DataFrame, known: DataFrame, model: PipelineModel, sink: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Predict the run value of each landed pitch that has all features, labelled or not, and append it to ``sink``.
+
+    The fastball baselines come from the table of ``known`` pitches as it is
+    when the job starts. The model is applied as it was saved. What is done is
+    kept in the checkpoint and in the sink's own log: a batch that was cut off
+    is scored again, and readers of the sink see each pitch once.
+    """
+    scored = score(model, add_fastball_features(pitches, known=known).where(features_present())).select("pitch_id", "prediction")
+    writer = (scored.writeStream.format("parquet").outputMode("append")
+              .option("path", sink).option("checkpointLocation", checkpoint)
+              .trigger(**(trigger or {"availableNow": True})))
+    return writer.start()

@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from moundkit.operators import model as mdl
+from moundkit.operators.features import add_fastball_features
 from moundkit.plans import games as G
 from moundkit.plans import games_sql as S
+from moundkit.plans import model as M
 from moundkit.plans import pitches as P
 from moundkit.plans import streams as ST
 from moundkit.operators.messages import STATE_COLUMNS
@@ -102,3 +105,26 @@ def test_streams_over_an_empty_folder_give_no_rows(spark, scratch):
     assert ST.game_state_stream_upsert(spark, empty).count() == 0
     assert ST.weekly_game_count_stream(spark, empty).count() == 0
     assert ST.game_message_dedup_stream(spark, empty).count() == 0
+
+
+def test_scoring_uses_the_saved_model_and_survives_a_stop_within_a_batch(spark, sf_dir, scratch, monkeypatch):
+    pitches = read_table(spark, sf_dir, "pitches")
+    path = mdl.save_model(M.fit_run(spark, sf_dir, mdl.GBTSettings(max_iter=2)).model, f"{scratch}/model")
+    monkeypatch.setattr(mdl, "fit", None)  # nothing is fitted from here on
+    landing, sink, ck = (os.path.join(scratch, name) for name in ("landing", "scores", "scores-ck"))
+
+    def run():
+        stream = pitch_files.stream_pitch_files(spark, landing, options={"recursiveFileLookup": "true"})
+        pitch_files.score_pitch_stream(stream, pitches, mdl.load_model(path), sink, ck).awaitTermination()
+
+    _land(pitches.where("pitch_id % 2 = 0"), landing, "export-0")
+    run()
+    _land(pitches.where("pitch_id % 2 = 1"), landing, "export-1")
+    run()
+    # As after a stop within the second batch: its files are there, but neither log has it.
+    for log in (f"{sink}/_spark_metadata", f"{ck}/commits"):
+        for name in ("1", ".1.crc"):
+            os.remove(f"{log}/{name}")
+    run()
+    expected = mdl.score(mdl.load_model(path), add_fastball_features(pitches).where(mdl.features_present()))
+    assert_same_rows(rows_of(spark.read.parquet(sink)), rows_of(expected, ["pitch_id", "prediction"]))
