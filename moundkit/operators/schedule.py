@@ -49,14 +49,16 @@ def explode_games(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame
 
     Missing, null or empty ``dates``/``games`` arrays give no rows and do not
     hide the other dates of the same body.  ``game_json`` is the element's raw
-    JSON text; ``game_pk`` its ``gamePk`` when that is a 32-bit integer.
+    JSON text; ``game_pk`` its ``gamePk`` when that is a 32-bit integer;
+    ``place`` orders the elements as they stand in the body.
     """
     keep = keep or []
     days = (parsed.where(F.col("valid"))
-            .select("response_id", *keep, F.explode("parsed.dates").alias("d")))
-    return (days.select("response_id", *keep, F.col("d.date").alias("schedule_date"),
-                        F.explode("d.games").alias("game_json"))
-            .withColumn("game_pk", game_pk_of(F.col("game_json"))))
+            .select("response_id", *keep, F.posexplode("parsed.dates").alias("_day", "d")))
+    return (days.select("response_id", *keep, F.col("d.date").alias("schedule_date"), "_day",
+                        F.posexplode("d.games").alias("_turn", "game_json"))
+            .withColumns({"game_pk": game_pk_of(F.col("game_json")), "place": F.struct("_day", "_turn")})
+            .drop("_day", "_turn"))
 
 
 def in_week_of(schedule_date: Column, execution_date: Column) -> Column:
@@ -110,7 +112,7 @@ def ingest_rows(responses: DataFrame, runs: DataFrame) -> DataFrame:
     games = explode_games(latest, keep=["execution_date"])
     run_day = strict_date("execution_date")
     return (games.where(F.coalesce(in_week_of(F.col("schedule_date"), run_day), F.lit(False)))
-            .select("execution_date", "game_pk", "schedule_date", F.col("game_json").alias("value")))
+            .select("execution_date", "game_pk", "schedule_date", F.col("game_json").alias("value"), "place"))
 
 
 def game_count_per_run(rows: DataFrame, runs: DataFrame) -> DataFrame:

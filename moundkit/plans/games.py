@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -15,7 +16,7 @@ from moundkit.operators import schedule as sch
 from moundkit.session import new_work_dir
 from moundkit.sources.snapshots import SnapshotTable
 from moundkit.sources.tables import read_table
-from moundkit.sources.topic import publish
+from moundkit.sources.topic import publish, read_topic
 
 log = logging.getLogger(__name__)
 
@@ -160,9 +161,9 @@ def game_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder).select("partition", "offset", "reason")
 
 
-def merge_into_games_table(spark: SparkSession, messages: DataFrame, table_root: str,
-                           version: int | None = None) -> DataFrame:
-    """Merge topic messages into the games table kept under ``table_root``.
+def merge_into_games_table(spark: SparkSession, messages: DataFrame, table_root: str, version: int | None = None,
+                           state: Callable[[DataFrame], DataFrame] = msg.current_game_state) -> DataFrame:
+    """Merge topic messages into the games table kept under ``table_root``, whose columns ``state`` makes of them.
 
     Writes the next snapshot (or ``version`` when given, for replays of the
     same batch) and returns it.
@@ -170,7 +171,7 @@ def merge_into_games_table(spark: SparkSession, messages: DataFrame, table_root:
     table = SnapshotTable(spark, table_root)
     target = version if version is not None else (table.latest_version() or 0) + 1
     current = table.read(before=target)
-    merged = msg.merge_game_state(current, msg.current_game_state(messages))
+    merged = msg.merge_game_state(current, state(messages))
     table.write(merged, target)
     return spark.read.parquet(table.path(target))
 
@@ -194,3 +195,23 @@ def schedule_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_season_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wins and losses per team and season from finished games' current state."""
     return msg.team_season_record(_messages(spark, data_dir))
+
+
+# --- from landed schedules to the games table ------------------------------------------
+
+GAMES_TABLE_COLUMNS = ["game_pk", "execution_date", "messages", *msg.STATE_COLUMNS[1:]]
+
+
+def publish_all_runs(responses: DataFrame, sink: str) -> int:
+    """Publish every landed run to a topic folder: the earliest run first, each game in its place in the response."""
+    runs = responses.select("execution_date").distinct().where(strict_date("execution_date").isNotNull())
+    return publish(sch.ingest_rows(responses, runs), sink, partition_by="execution_date", order=["execution_date", "place"])
+
+
+def schedule_to_games_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games table after all landed schedules have been published, read back from the topic and merged."""
+    work = new_work_dir(spark, "schedule-games")
+    publish_all_runs(read_table(spark, data_dir, "schedule_responses"), f"{work}/topic")
+    messages = read_topic(spark, f"{work}/topic", run_column="execution_date")
+    table = merge_into_games_table(spark, messages, f"{work}/games", state=msg.published_game_state)
+    return table.select(*GAMES_TABLE_COLUMNS)

@@ -27,12 +27,13 @@ FROM (SELECT *, CASE WHEN coalesce(json_valid(body), false) THEN body END AS doc
 """
 
 SCHEDULE_GAMES_SQL = f"""
-SELECT response_id, execution_date, fetched_at, schedule_date,
+SELECT response_id, execution_date, fetched_at, schedule_date, day, turn,
        {_int32('game_json', '$.gamePk')} AS game_pk, CAST(game_json AS VARCHAR) AS game_json
 FROM (
-  SELECT response_id, execution_date, fetched_at, json_extract_string(d, '$.date') AS schedule_date,
-         unnest({_array('d', '$.games')}) AS game_json
-  FROM (SELECT response_id, execution_date, fetched_at, unnest({_array('doc', '$.dates')}) AS d
+  SELECT response_id, execution_date, fetched_at, json_extract_string(d, '$.date') AS schedule_date, day,
+         unnest({_array('d', '$.games')}) AS game_json, generate_subscripts({_array('d', '$.games')}, 1) AS turn
+  FROM (SELECT response_id, execution_date, fetched_at, unnest({_array('doc', '$.dates')}) AS d,
+               generate_subscripts({_array('doc', '$.dates')}, 1) AS day
         FROM ({RESPONSES_SQL}) WHERE valid))
 """
 
@@ -74,7 +75,7 @@ SELECT * FROM (
 def _ingest_sql(runs: str) -> str:
     """Games published by each run listed in ``runs`` (a query yielding ``execution_date`` text)."""
     return f"""
-SELECT g.execution_date, g.game_pk, g.schedule_date, g.game_json AS value
+SELECT g.execution_date, g.game_pk, g.schedule_date, g.game_json AS value, g.day, g.turn
 FROM ({SCHEDULE_GAMES_SQL}) g
 JOIN (SELECT response_id FROM ({LATEST_USABLE_SQL})) pick ON g.response_id = pick.response_id
 JOIN ({runs}) runs ON g.execution_date = runs.execution_date
@@ -198,3 +199,15 @@ SELECT decode(value) AS value, "partition", "offset", "timestamp" AS first_times
   SELECT *, row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS rn
   FROM game_messages WHERE value IS NOT NULL AND octet_length(value) > 0) WHERE rn = 1
 """
+
+SCHEDULE_TO_GAMES_TABLE_SQL = f"""
+SELECT game_pk, execution_date, messages, json_extract_string(value, '$.gameDate') AS game_date,
+       json_extract_string(value, '$.officialDate') AS official_date, json_extract_string(value, '$.status.detailedState') AS status,
+       {_int32('value', '$.teams.home.team.id')} AS home_team_id, {_int32('value', '$.teams.away.team.id')} AS away_team_id,
+       json_extract_string(value, '$.teams.home.team.name') AS home_team_name,
+       json_extract_string(value, '$.teams.away.team.name') AS away_team_name
+FROM (SELECT *, count(*) OVER (PARTITION BY game_pk) AS messages,
+             row_number() OVER (PARTITION BY game_pk ORDER BY execution_date DESC, day DESC, turn DESC) AS rn
+      FROM ({_ingest_sql(f"SELECT DISTINCT execution_date FROM schedule_responses WHERE {_strict_date('execution_date')} IS NOT NULL")})
+      WHERE game_pk IS NOT NULL) WHERE rn = 1
+"""

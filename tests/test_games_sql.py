@@ -20,6 +20,7 @@ CASES = [
     ("game_table_upsert", G.game_table_upsert, S.GAME_TABLE_UPSERT_SQL),
     ("duplicate_game_messages", G.duplicate_game_messages, S.DUPLICATE_GAME_MESSAGES_SQL),
     ("schedule_topic_reconcile", G.schedule_topic_reconcile, S.SCHEDULE_TOPIC_RECONCILE_SQL),
+    ("schedule_to_games_table", G.schedule_to_games_table, S.SCHEDULE_TO_GAMES_TABLE_SQL),
     ("team_season_record", G.team_season_record, S.TEAM_SEASON_RECORD_SQL),
 ]
 

@@ -1,17 +1,21 @@
 """Second runs, tables stored as folders, real CSV files and text after JSON objects."""
 
 import csv
+import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from moundkit.functions.games import is_json_object
+from moundkit.operators import messages as msg
 from moundkit.operators import model as mdl
 from moundkit.plans import games as G
 from moundkit.plans import loads
 from moundkit.plans import model as M
 from moundkit.plans import pitches as P
 from moundkit.plans import streams as ST
+from moundkit.schemas import SCHEDULE_RESPONSE_SCHEMA
 from moundkit.sources.tables import read_pitch_export, read_run_value_export, read_table
 from moundkit.sources.topic import publish, read_topic
 from tests.conftest import assert_same_rows, rows_of
@@ -89,3 +93,24 @@ def test_published_messages_have_a_place_in_the_topic(spark, scratch):
     publish(messages, scratch)
     places = read_topic(spark, scratch).select("partition", "offset").collect()
     assert len(places) == len(set(places)) == 100 and all(p.partition is not None for p in places)
+
+
+def test_the_later_entry_of_a_response_wins_and_merging_again_changes_nothing(spark, scratch):
+    # Schedule responses made up for the test: one game twice in a response, and again in a later run.
+    def game(pk, state, day="2024-03-05"):
+        return {"gamePk": pk, "officialDate": day, "status": {"detailedState": state}}
+
+    def body(*days):
+        return json.dumps({"dates": [{"date": day, "games": games} for day, games in days]})
+
+    rows = [(1, "2024-03-11", body(("2024-03-05", [game(i, "Final") for i in range(3, 300)] + [game(1, "Final"), game(2, "a")]),
+                                   ("2024-03-06", [game(1, "Postponed"), game(2, "b"), game("x", "c")]))),
+            (2, "2024-03-18", body(("2024-03-12", [game(2, "Final")]))), (3, "soon", body(("2024-03-12", [game(2, "late")])))]
+    responses = spark.createDataFrame([(i, run, None, None, 1, dt.datetime(2024, 4, 1), 200, text) for i, run, text in rows], SCHEDULE_RESPONSE_SCHEMA)
+    assert G.publish_all_runs(responses.repartition(3), f"{scratch}/topic") == 303
+    topic = read_topic(spark, f"{scratch}/topic", run_column="execution_date")
+    first = G.merge_into_games_table(spark, topic, f"{scratch}/games", state=msg.published_game_state)
+    found = {r["game_pk"]: (r["status"], r["execution_date"], r["messages"]) for r in first.collect()}
+    assert found[1] == ("Postponed", "2024-03-11", 2) and found[2] == ("Final", "2024-03-18", 3) and len(found) == 299
+    again = G.merge_into_games_table(spark, topic, f"{scratch}/games", state=msg.published_game_state)
+    assert rows_of(again) == rows_of(first)
