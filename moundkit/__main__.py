@@ -7,7 +7,7 @@ import logging
 
 from moundkit.operators.schedule import game_count_per_run, ingest_rows
 from moundkit.plans.games import catchup_runs, run_weekly_ingest
-from moundkit.plans.model import run_weekly_model_job
+from moundkit.plans.model import export_inputs, run_weekly_model_job
 from moundkit.session import build_session
 from moundkit.sources.tables import read_table
 from moundkit.sources.topic import publish, stream_topic
@@ -27,7 +27,10 @@ def _ingest(spark, args) -> None:
 
 
 def _model(spark, args) -> None:
-    for r in run_weekly_model_job(spark, args.data_dir, [args.date], args.out):
+    inputs = None
+    if args.pitch_csv:
+        inputs = export_inputs(spark, args.pitch_csv, args.run_value_csv, args.topic, args.topic_format, _options(args))
+    for r in run_weekly_model_job(spark, args.data_dir, [args.date], args.out, inputs=inputs):
         print(f"{r.execution_date}: {r.start_date} ~ {r.end_date}, test RMSE {r.rmse}, "
               f"{r.dropped_rows} rows dropped")
 
@@ -68,6 +71,10 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--format", default="parquet")
     for p in (model, weekly):
         p.add_argument("--out", required=True)
+        p.add_argument("--pitch-csv", help="read pitches from this CSV export; needs --run-value-csv and --topic too")
+        p.add_argument("--run-value-csv", help="CSV export of the run values")
+        p.add_argument("--topic", help="game topic: a folder, or the topic name with --topic-format kafka")
+        p.add_argument("--topic-format", default="parquet")
     stream = sub.add_parser("stream", help="run a streaming job")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--source", required=True, help="topic name (kafka), topic folder, or pitch export folder")
@@ -81,6 +88,9 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--option", action="append", default=[],
                        help="source or sink option KEY=VALUE, e.g. kafka.bootstrap.servers=host:9092")
     args = parser.parse_args(argv)
+    exports = [getattr(args, name, None) for name in ("pitch_csv", "run_value_csv", "topic")]
+    if any(exports) and not all(exports):
+        parser.error("--pitch-csv, --run-value-csv and --topic go together")
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = build_session(args.master)
     if args.command == "weekly-ingest":

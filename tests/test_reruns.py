@@ -114,3 +114,18 @@ def test_the_later_entry_of_a_response_wins_and_merging_again_changes_nothing(sp
     assert found[1] == ("Postponed", "2024-03-11", 2) and found[2] == ("Final", "2024-03-18", 3) and len(found) == 299
     again = G.merge_into_games_table(spark, topic, f"{scratch}/games", state=msg.published_game_state)
     assert rows_of(again) == rows_of(first)
+
+
+def test_the_model_job_reads_csv_exports_and_the_topic(spark, sf_dir, scratch):
+    for name in ("pitches", "run_values"):
+        (read_table(spark, sf_dir, name).write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+         .csv(f"{scratch}/{name}"))
+    read_table(spark, sf_dir, "game_messages").write.parquet(f"{scratch}/topic")
+    inputs = M.export_inputs(spark, f"{scratch}/pitches", f"{scratch}/run_values", f"{scratch}/topic")
+    settings = mdl.GBTSettings(max_iter=2)
+    from_exports = M.run_weekly_model_job(spark, None, ["2024-10-07"], f"{scratch}/a", settings, inputs)
+    from_tables = M.run_weekly_model_job(spark, sf_dir, ["2024-10-07"], f"{scratch}/b", settings)
+    assert from_exports[0].games_in_week == from_tables[0].games_in_week > 0
+    assert from_exports[0].dropped_rows == from_tables[0].dropped_rows
+    a, b = (rows_of(spark.read.parquet(f"{scratch}/{x}/predictions/execution_date=2024-10-07")) for x in "ab")
+    assert_same_rows(a, b)
