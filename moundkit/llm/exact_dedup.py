@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundkit.llm.cuckoo import CuckooIndex
-from moundkit.llm.tables import ROW, keep_rows, read_documents, stored, whole_text, with_row_identity
+from moundkit.llm.tables import ROW, pick_rows, read_documents, stored, whole_text, with_row_identity
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 # A text's rank among its copies, the smallest first: longest, then smallest id (null last), then place in the files.
 _RANK = ["minus_length", "no_id", "id", *ROW]
 _BEST = "digest binary, copies long, " + ", ".join(f"{c} long" for c in _RANK)
 _LIVE = "digest binary, copies long"
+# Digests of one index, about: some 200 MB of a task's memory.
+INDEX_DIGESTS = 2_000_000
 
 
 def _digests(column: pa.Array) -> np.ndarray:
@@ -38,6 +40,13 @@ def _as_batch(digests: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordB
                                       ["digest", *columns])
 
 
+def _with_room(values: np.ndarray, size: int) -> np.ndarray:
+    """``values``, doubled until they hold ``size`` rows."""
+    while len(values) < size:
+        values = np.concatenate([values, np.zeros_like(values)])
+    return values
+
+
 def _combined(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct digests of a batch, the copies of each and the rank of its best row."""
     digests = _digests(batch.column("digest"))
@@ -58,15 +67,16 @@ def _combine_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _index_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put a partition's digests into one index; hits add to the entry they meet."""
-    index, copies, best = CuckooIndex(), np.zeros(0, np.int64), np.zeros((0, len(_RANK)), np.int64)
+    index, copies, best = CuckooIndex(), np.zeros(1024, np.int64), np.zeros((1024, len(_RANK)), np.int64)
     for batch in batches:
         if not batch.num_rows:
             continue
         digests, more, rank = _combined(batch)
         entries = index.find(digests)
         new = entries < 0
-        index.insert(digests[new])
-        copies, best = np.concatenate([copies, more[new]]), np.concatenate([best, rank[new]])
+        added = index.insert(digests[new])
+        copies, best = _with_room(copies, index.size), _with_room(best, index.size)
+        copies[added], best[added] = more[new], rank[new]
         hit, more, rank = entries[~new], more[~new], rank[~new]
         copies[hit] += more
         differs = rank != best[hit]
@@ -93,7 +103,8 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     ranked = rows.select("digest", F.lit(1).cast("long").alias("copies"), (-F.col("length")).alias("minus_length"),
                          F.col("doc_id").isNull().cast("long").alias("no_id"),
                          F.coalesce("doc_id", F.lit(0)).cast("long").alias("id"), *ROW)
-    groups = ranked.mapInArrow(_combine_batches, _BEST).repartition("digest").mapInArrow(_index_digests, _BEST)
+    indexes = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // INDEX_DIGESTS))
+    groups = ranked.mapInArrow(_combine_batches, _BEST).repartition(indexes, "digest").mapInArrow(_index_digests, _BEST)
     groups = groups.where("copies > 1").select(
         "digest", "copies", F.when(F.col("no_id") == 0, F.col("id")).alias("best_id"),
         *(F.col(c).alias(f"best{c}") for c in ROW))
@@ -107,13 +118,13 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts."""
-    docs, rows = with_row_identity(docs)
-    return keep_rows(rows, exact_duplicates(docs, id_column, text_column).where("kept"))
+    docs, _ = with_row_identity(docs)
+    return pick_rows(docs, exact_duplicates(docs, id_column, text_column).where("NOT kept"), "left_anti")
 
 
 def _update_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Apply a partition's changes in their order: the live digests, then what comes, then what goes."""
-    index, copies = CuckooIndex(), np.zeros(0, np.int64)
+    index, copies = CuckooIndex(), np.zeros(1024, np.int64)
     for batch in batches:
         digests, change = _digests(batch.column("digest")), _column(batch, "copies")
         for rows in (np.nonzero(change > 0)[0], np.nonzero(change < 0)[0]):
@@ -122,8 +133,9 @@ def _update_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             np.add.at(total, at.ravel(), change[rows])
             entries = index.find(distinct)
             new = (entries < 0) & (total > 0)
-            index.insert(distinct[new])
-            copies = np.concatenate([copies, total[new]])
+            added = index.insert(distinct[new])
+            copies = _with_room(copies, index.size)
+            copies[added] = total[new]
             known = entries >= 0
             copies[entries[known]] += total[known]
             index.delete(distinct[known][copies[entries[known]] <= 0])

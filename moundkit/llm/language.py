@@ -8,7 +8,6 @@ the mean over all its windows, weighted by their letters.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,15 +22,20 @@ UNKNOWN = "und"
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
-# Documents that the network is fitted on, about: so many of all, and of each language at least so many or all that it has.
+# Documents that the network is fitted on, about: so many of all, and of each language at least so many or all that it has,
 SAMPLE_DOCUMENTS, LANGUAGE_DOCUMENTS = 4_000, 1_000
+# but with very many languages fewer of each, so that these are at most so many.
+MOST_DOCUMENTS = 100_000
 SAMPLE_WINDOWS = 2  # of each document
 BATCH_WINDOWS = 128
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII signs, digits and white space all become a space.
 _PLAIN = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def windows(text: str) -> np.ndarray:
     """The whole text, lower-cased, as rows of WINDOW bytes; the last is filled up with spaces."""
     data = text.lower().encode("utf-8", "surrogatepass").translate(_PLAIN)
@@ -120,7 +124,7 @@ def _sample_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         languages, rows = [], []
         for language, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-            if LETTER.search(text := text.as_py()):
+            if has_letter(text := text.as_py()):
                 own = windows(text)
                 for at in range(0, len(own), -(-len(own) // SAMPLE_WINDOWS)):
                     languages.append(language)
@@ -131,9 +135,9 @@ def _sample_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _sample_documents(known: DataFrame) -> DataFrame:
     """Documents to learn from, chosen by their id; a rare language has a larger share of its own drawn."""
     counts = known.groupBy("lang").count().collect()
-    total = sum(n for _, n in counts)
+    total, least = sum(n for _, n in counts), min(LANGUAGE_DOCUMENTS, MOST_DOCUMENTS / max(1, len(counts)))
     shares = known.sparkSession.createDataFrame(
-        [(lang, max(SAMPLE_DOCUMENTS / total, LANGUAGE_DOCUMENTS / n)) for lang, n in counts], "lang string, share double")
+        [(lang, max(SAMPLE_DOCUMENTS / total, least / n)) for lang, n in counts], "lang string, share double")
     draw = F.pmod(F.xxhash64(F.lit(SAMPLE_DOCUMENTS), "id"), F.lit(10**15)) / 10**15
     return known.join(broadcast_within(shares, len(counts)), "lang").where(draw < F.col("share"))
 
@@ -167,7 +171,7 @@ def predict_language(docs: DataFrame, id_column: str = "doc_id", text_column: st
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)
                 language, score = [UNKNOWN] * part.num_rows, np.zeros(part.num_rows)
-                texts = [(i, text) for i, x in enumerate(part.column(2)) if network and LETTER.search(text := x.as_py() or "")]
+                texts = [(i, text) for i, x in enumerate(part.column(2)) if network and has_letter(text := x.as_py() or "")]
                 if texts:
                     rows = [windows(text) for _, text in texts]
                     starts = np.cumsum([0, *map(len, rows)])[:-1]

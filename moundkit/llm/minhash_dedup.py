@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundkit.llm.components import component_roots
-from moundkit.llm.tables import ROW, keep_rows, read_documents, stored, with_row_identity
+from moundkit.llm.tables import ROW, few_rows, pick_rows, read_documents, stored, with_row_identity
 from moundkit.llm.words import WordHashes, mixed, shingle_set
 
 SHINGLE_WORDS = 5
@@ -112,8 +112,7 @@ def _lengthen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
     for batch in batches:
         sketches = [_sketch(signature(shingle_set(text.as_py(), hashes, SHINGLE_WORDS), LONG_SKETCH)) for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("bands"), pa.array(sketches, pa.binary())],
-                                         ["node", "bands", "sketch"])
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sketches, pa.binary())], ["node", "sketch"])
 
 
 def _sketches(column: pa.Array, functions: int = SKETCH) -> np.ndarray:
@@ -219,7 +218,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The links among candidate pairs of nodes; texts are read again for the pairs' documents only."""
     pairs = stored(pairs, "candidates")
     needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = texts.join(sets.join(needed, "node", "left_semi").select("node", *ROW), ROW).select("node", "text")
+    texts = texts.join(few_rows(sets.join(needed, "node", "left_semi").select("node", *ROW), "needed"), ROW).select("node", "text")
     texts = stored(texts, "texts")
     return stored(pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
                   .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
@@ -261,9 +260,9 @@ def _mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _long_sketches(apart: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The sets among ``apart`` with long sketches, made from their texts."""
-    wanted = sets.drop("sketch").join(apart.select("node").distinct(), "node", "left_semi")
-    return stored(texts.join(wanted, ROW).select("node", "bands", "text")
-                  .mapInArrow(_lengthen, "node long, bands array<long>, sketch binary"), "long-sketches")
+    wanted = few_rows(sets.join(apart.select("node").distinct(), "node", "left_semi").select("node", *ROW), "needed")
+    sketches = texts.join(wanted, ROW).select("node", "text").mapInArrow(_lengthen, "node long, sketch binary")
+    return stored(sketches.join(sets.select("node", "bands"), "node"), "long-sketches")
 
 
 def _still_apart(apart: DataFrame, sets: DataFrame, best_only: bool) -> DataFrame:
@@ -321,8 +320,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row of each linked group."""
-    docs, rows = with_row_identity(docs)
-    return keep_rows(rows, near_duplicates(docs, id_column, text_column).where("kept"))
+    docs, _ = with_row_identity(docs)
+    return pick_rows(docs, near_duplicates(docs, id_column, text_column).where("NOT kept"), "left_anti")
 
 
 def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:

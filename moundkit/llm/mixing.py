@@ -146,12 +146,16 @@ def mix_plan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
 
 
 def mix_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The mix itself: rows of ``docs``, each as often as it is taken, in random order within output shards."""
-    docs, rows = with_row_identity(docs)
+    """The mix itself: rows of ``docs``, each as often as it is taken, in random order within output shards.
+
+    All columns stay, whatever their names.
+    """
+    docs, _ = with_row_identity(docs)
+    rows = with_row_identity(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")))[1]
     plan = mix_plan(docs, **settings).where("repeats > 0").select(
         *ROW, F.posexplode("shards").alias("_repeat", "_shard"), F.col("draw").alias("_draw"))
     mixed = rows.join(plan, ROW).withColumn("_draw", F.xxhash64("_draw", "_repeat"))
-    return mixed.repartition("_shard").sortWithinPartitions("_shard", "_draw").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return mixed.repartition("_shard").sortWithinPartitions("_shard", "_draw").select("row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

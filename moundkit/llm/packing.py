@@ -2,9 +2,8 @@
 
 Best fit: each piece, the longest first, goes into the open sequence that it
 fills most; where none has room, a new one opens at the permitted length that
-costs least for each token of room. How long new sequences are at least is
-chosen by trial, by the cost of the whole packing. At the end each sequence
-shrinks to the shortest permitted length that holds its contents.
+makes the whole packing cheapest. At the end each sequence shrinks to the
+shortest permitted length that holds its contents.
 """
 
 from __future__ import annotations
@@ -55,21 +54,33 @@ def best_fit(pieces: list[int], room: list[int]) -> tuple[np.ndarray, np.ndarray
 
 
 def pack_lengths(pieces: np.ndarray, lengths: tuple[int, ...] = SEQUENCE_LENGTHS) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence of each piece (none longer than the longest length) and each sequence's length."""
+    """The sequence of each piece (none longer than the longest length) and each sequence's length.
+
+    A short sequence is cheap for each token of room, a long one fills up
+    better. So the length at which a sequence opens depends on the length that
+    its first piece needs. These choices are made together: starting from the
+    best common least length, each is changed in turn, and a change stays if the
+    whole packing costs less.
+    """
     sizes = np.array(sorted(lengths))
     cost = np.array([sequence_cost(int(n)) for n in sizes])
+    needs = np.searchsorted(sizes, np.arange(sizes[-1] + 1))
     order = np.argsort(-pieces, kind="stable")
-    descending, best = pieces[order].tolist(), None
-    for least in range(len(sizes)):
-        choice = [max(least, k) for k in np.searchsorted(sizes, np.arange(sizes[-1] + 1))]
-        choice = [k + int((cost[k:] / sizes[k:]).argmin()) for k in choice]
-        sequence, used = best_fit(descending, sizes[choice].tolist())
+    descending, shortest = pieces[order].tolist(), np.arange(len(sizes))
+
+    def packed(opens: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        sequence, used = best_fit(descending, sizes[opens[needs]].tolist())
         final = np.searchsorted(sizes, used)
-        if best is None or cost[final].sum() < best[0]:
-            best = cost[final].sum(), sequence, sizes[final]
+        return cost[final].sum(), opens, sequence, sizes[final]
+
+    best = min((packed(np.maximum(least, shortest)) for least in shortest), key=lambda trial: trial[0])
+    for need in np.unique(needs[pieces]):
+        for length in range(need, len(sizes)):
+            if length != best[1][need]:
+                best = min(best, packed(np.where(shortest == need, length, best[1])), key=lambda trial: trial[0])
     placed = np.empty(len(pieces), np.int64)
-    placed[order] = best[1]
-    return placed, best[2]
+    placed[order] = best[2]
+    return placed, best[3]
 
 
 def pack_documents(docs: DataFrame, id_column: str = "doc_id", tokens: Column | None = None,

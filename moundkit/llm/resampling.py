@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundkit.llm.tables import ROW, keep_rows, read_documents, stored, with_row_identity
+from moundkit.llm.tables import ROW, pick_rows, read_documents, stored, with_row_identity
 from moundkit.operators.ids import number_in_order
 
 MOST_WORDS = 1  # of a run
@@ -122,8 +122,8 @@ def importance_ranks(docs: DataFrame, targets: DataFrame, id_column: str = "doc_
 
 def draw_documents(docs: DataFrame, targets: DataFrame, **settings) -> DataFrame:
     """The documents of ``docs`` that are drawn, all columns."""
-    docs, rows = with_row_identity(docs)
-    return keep_rows(rows, importance_ranks(docs, targets, **settings).where("rank IS NOT NULL"))
+    docs, _ = with_row_identity(docs)
+    return pick_rows(docs, importance_ranks(docs, targets, **settings).where("rank IS NOT NULL"))
 
 
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moundkit.operators.joins import bounded_broadcast
 from moundkit.session import new_work_dir
 
 #: The columns of a row's identity: the hash of its file's path, and its place in that file.
@@ -27,23 +28,48 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _reads_rows_once(df: DataFrame) -> bool:
+    """Whether ``df`` is a scan under filters and projections, so that no row comes twice and reruns give the same ones."""
+    plan = df._jdf.queryExecution().analyzed()
+    if not plan.deterministic():
+        return False
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.children().head()
+    return plan.children().isEmpty()
+
+
+def _place() -> list[Column]:
+    return [F.xxhash64("_metadata.file_path").alias(ROW[0]), F.col("_metadata.row_index").alias(ROW[1])]
+
+
 def with_row_identity(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``df`` over files, and the same with its rows' identity in the ``ROW`` columns.
 
     Ids in the data can be null or repeated; the place of a row in its file
-    can't. A table that isn't read from files is written first.
+    can't. What isn't simply read from files, such as a join that repeats
+    rows, is written first. Columns of ``df`` that are named like ``ROW`` give way.
     """
-    place = {ROW[0]: F.xxhash64("_metadata.file_path"), ROW[1]: F.col("_metadata.row_index")}
-    try:
-        return df, df.withColumns(place)
-    except AnalysisException:
-        df = stored(df, "rows")
-        return df, df.withColumns(place)
+    if _reads_rows_once(df):
+        try:
+            return df, df.withColumns(dict(zip(ROW, _place())))
+        except AnalysisException:  # read, but not from files
+            pass
+    df = stored(df, "rows")
+    return df, df.withColumns(dict(zip(ROW, _place())))
 
 
-def keep_rows(df: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``df`` (with identity) whose identity is in ``kept``, without the identity."""
-    return df.join(kept.select(*ROW), ROW, "left_semi").drop(*ROW)
+def few_rows(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written, and broadcast if it turns out to be small: large rows that meet it then stay where they are."""
+    return bounded_broadcast(stored(df, label))
+
+
+def pick_rows(df: DataFrame, listed: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``df`` (over files) whose identity is in ``listed``, or with ``left_anti`` the others.
+
+    All columns stay, whatever their names.
+    """
+    whole = df.select(F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("row"), *_place())
+    return whole.join(few_rows(listed.select(*ROW), "listed"), ROW, how).select("row.*")
 
 
 def whole_text(column: str = "text") -> Column:

@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -33,6 +34,8 @@ def test_mix_meets_targets_and_repeats_documents(docs, no_docs):
     again = mixing.mix_plan(docs, **settings).toPandas()
     key = ["doc_id", "size", "taken"]
     assert plan[key].sort_values(key).values.tolist().__repr__() == again[key].sort_values(key).values.tolist().__repr__()
+    clash = docs.withColumns({name: F.lit(name) for name in ("_draw", "_shard", "_row_file", "row")})
+    assert mixing.mix_documents(clash, **settings).where("_draw = '_draw' AND _shard = '_shard' AND _row_file = '_row_file'").count() == plan["repeats"].sum()
     mixed = mixing.mix_documents(docs, **settings)
     assert mixed.schema == docs.schema and mixed.count() == plan["repeats"].sum()
     assert mixing.mix_documents(no_docs).count() == 0
@@ -139,6 +142,88 @@ def test_license_places_and_notices(spark):
         assert (found[i].score > 0) == bool(expected[5])
 
 
+def scan_plainly(text, phrases, notices):
+    """Places of the phrases and labels of all templates, every block compared with every template."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    places, labels, score = [], set(), 0.0
+    for t in [*phrases, *notices]:
+        own = re.findall(r"[a-z0-9]+", t.text.lower())
+        found = [i for i in range(len(words)) if words[i:i + len(own)] == own] if t in phrases else []
+        places += found
+        shares = [len(set(words[i:i + 2 * len(own)]) & set(own)) / len(set(own)) for i in range(0, len(words), len(own))]
+        shares = [share for share in shares if share >= t.contained - 1e-9]
+        if found or (t in notices and shares):
+            labels.add(t.label)
+            score = max(score, *shares)
+    return len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(labels)), score
+
+
+def test_licenses_of_any_length_equal_a_plain_scan(spark, sf_dir):
+    long_phrase = licenses.Template("long", " ".join(f"clause{i}" for i in range(25)), 1.0)
+    phrases, notices = [*licenses.PHRASES, long_phrase], licenses.NOTICES + licenses.TEXTS
+    texts = [t.text for t in licenses.TEXTS]
+    made = [" ".join(["filler"] * n + [text]) for n in (0, 18, 97, 300) for text in [*texts, long_phrase.text]]
+    made += [texts[0] * 3, " ".join(["filler"] * 200_000 + [texts[1]]), None, "", "...", made[1], made[1]]
+    given = [r["text"] for r in spark.read.parquet(f"{sf_dir}/documents.parquet").select("text").collect()]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(made + given)], "doc_id long, text string")
+    found = {r.doc_id: r for r in licenses.scan_licenses(docs, phrases=phrases, notices=notices).collect()}
+    for i, text in enumerate(made + given):
+        r = found[i]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word, r.labels, r.score) == scan_plainly(text, phrases, notices), i
+    assert all("mit" in found[i].labels and "long" in found[i + 3].labels for i in range(0, 16, 4))
+    assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_secrets_equal_a_plain_scan(spark, sf_dir):
+    # Made-up credentials and runs that look like the start of one; none of them opens anything.
+    jwt = ".".join(["eyJ" + "hbGciOi9" * 3, "eyJ" + "zdWIiOi9" * 3, "sIgN" * 5])
+    made = ["eyJ" * 3_500_000, "eyJ" * 1000 + "." + "eyJ" * 1000 + ".x", f"({jwt}), {jwt}", "ghp_" * 100_000, "AKIA" * 50_000, "password" + " " * 300_000,
+            "0123456789abcde " * 100_000, None, "", "token=" + "a" * 8, "token=" + "a" * 8]
+    given = [r["text"] for r in spark.read.parquet(f"{sf_dir}/documents.parquet").select("text").collect()]
+    texts = made + given
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(8)
+    start = time.monotonic()
+    found = {r.doc_id: r["spans"] for r in secrets.scan_secrets(docs).collect()}
+    assert time.monotonic() - start < 120
+    expressions = [(rule, re.compile(rule.pattern)) for rule in secrets.RULES]
+    for i, text in enumerate(texts):
+        spans = [(m.start(), n, f"{rule.kind}:{m.start()}:{m.end()}") for n, (rule, pattern) in enumerate(expressions)
+                 for m in pattern.finditer(text or "") if len(m[rule.group]) >= rule.least]
+        assert found[i] == ",".join(span for _, _, span in sorted(spans)), i
+    assert found[2].count("jwt:") == 2
+    assert secrets.scan_secrets(docs.limit(0)).count() == 0
+
+
+def test_packing_is_near_the_cheapest_of_all(spark):
+    lengths, random = (1000, 3000, 8000), np.random.default_rng(1)
+
+    def cheapest(left, sequences=()):
+        if not left:
+            return sum(packing.sequence_cost(min(n for n in lengths if n >= used)) for used in sequences)
+        piece, *rest = left
+        joined = [cheapest(rest, (*sequences[:i], used + piece, *sequences[i + 1:])) for i, used in enumerate(sequences) if used + piece <= 8000]
+        return min([*joined, cheapest(rest, (*sequences, piece))])
+
+    paid, least = [], []
+    for _ in range(100):
+        pieces = random.integers(1, random.choice([900, 2000, 8000]), random.integers(1, 7))
+        paid.append(sum(map(packing.sequence_cost, packing.pack_lengths(pieces, lengths)[1].tolist())))
+        least.append(cheapest(pieces.tolist()))
+    assert all(p >= q for p, q in zip(paid, least)) and sum(paid) < 1.005 * sum(least)
+
+
+def test_opening_lengths_differ_by_what_the_first_piece_needs():
+    random = np.random.default_rng(1)
+    pieces = np.concatenate([random.integers(300, 700, 5000), random.integers(1100, 3000, 3000), random.integers(4100, 6000, 800)])
+    sizes = np.array(packing.SEQUENCE_LENGTHS)
+    common = []
+    for least in sizes:
+        room = np.maximum(least, sizes[np.searchsorted(sizes, np.arange(8193))])
+        used = packing.best_fit(sorted(pieces.tolist(), reverse=True), room.tolist())[1]
+        common.append(sum(packing.sequence_cost(int(n)) for n in sizes[np.searchsorted(sizes, used)]))
+    assert sum(map(packing.sequence_cost, packing.pack_lengths(pieces)[1].tolist())) < min(common)
+
+
 def test_held_out_accuracy(spark, sf_dir):
     docs, labels = spark.read.parquet(f"{sf_dir}/documents.parquet"), quality.read_labels(spark, sf_dir)
     scored = quality.quality_scores(docs, labels).where("held_out").join(labels, "doc_id").toPandas()
@@ -161,7 +246,9 @@ def test_classifiers_on_odd_rows(spark, docs, no_docs):
     scores = quality.quality_scores(docs, labels).collect()
     assert len(scores) == docs.count() and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in scores)
     named = language.predict_language(docs).join(docs.select("doc_id", "text").distinct(), "doc_id").collect()
-    assert all((r.lang_pred == "und") == (not re.search(r"[^\W\d_]", r.text or "")) for r in named)
+    assert all((r.lang_pred == "und") == (not any(c.isalpha() for c in r.text or "")) for r in named)
+    numerals = spark.createDataFrame([(1, "½ ² 7 Ⅷ", "en"), (2, "½ a", "en"), (3, "a b", "en")], "doc_id long, text string, lang string")
+    assert [r.lang_pred for r in language.predict_language(numerals).orderBy("doc_id").collect()] == ["und", "en", "en"]
     assert language.predict_language(no_docs).count() == 0
 
 

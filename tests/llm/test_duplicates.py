@@ -70,6 +70,18 @@ def test_dropping_keeps_columns_and_one_row_of_each_group(docs, no_docs):
         assert drop(no_docs).count() == 0
 
 
+def test_rows_repeated_by_a_plan_are_told_apart(spark, tmp_path):
+    long_text = " ".join(f"w{i}" for i in range(50))
+    spark.createDataFrame([(1, long_text), (2, long_text + " x"), (3, "other words")], "doc_id long, text string").write.parquet(str(tmp_path / "t"))
+    docs = spark.read.parquet(str(tmp_path / "t")).withColumn("_row_at", F.lit("mine"))
+    twice = spark.createDataFrame([(1,), (1,), (2,), (3,), (3,)], "doc_id long")
+    repeated = [docs.withColumn("n", F.explode(F.array(F.lit(1), F.lit(2)))), docs.join(twice, "doc_id"), docs.union(docs)]
+    for table in repeated:
+        assert sorted(r.doc_id for r in drop_exact_duplicates(table).collect()) == [1, 2, 3]
+        left = drop_near_duplicates(table).collect()
+        assert sorted(r.doc_id for r in left) == [1, 3] and {r["_row_at"] for r in left} == {"mine"}
+
+
 def test_cuckoo_index_inserts_finds_deletes_and_grows():
     digests = np.random.default_rng(1).integers(0, 2**63, (20_000, 4)).astype(np.uint64)
     index = CuckooIndex(buckets=16)
