@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from moundkit.llm import language, licenses, mixing, packing, quality, secrets, token_scan
+from moundkit.session import work_root
 
 
 def test_targets_are_capped_and_shared_again():
@@ -260,5 +261,9 @@ def test_pipeline_stages_keep_columns_and_take_effect(spark, sf_dir):
         assert left.schema == docs.schema
         sizes.append(left.count())
     assert max(sizes[1:]) < sizes[0]
+    folder = os.path.join(work_root(spark).removeprefix("file:"), "moundkit")
+    before = set(os.listdir(folder))
     packed = corpus_pipeline.run(spark, sf_dir)
+    left, = set(os.listdir(folder)) - before
+    assert left.startswith("packing-")
     assert packed.count() > 0.5 * sizes[0] and packed.where(F.col("place") + F.col("n_tokens") > F.col("sequence_length")).count() == 0
