@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moundkit.llm import exact_dedup, minhash_dedup, mixing, packing, quality
-from moundkit.llm.tables import read_documents, stored
+from moundkit.llm.tables import read_documents
+from moundkit.session import new_work_dir, passing_work_dirs, remove_work_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +48,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every stage over the table ``documents``; returns what the last one returns."""
-    docs = read_documents(spark, sf_dir)
+    """Every stage over the table ``documents``; returns what the last one returns.
+
+    Only that is left in the work folder: a stage's intermediate data goes when
+    its result is written, and the result when the next stage's is.
+    """
+    docs, last = read_documents(spark, sf_dir), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        folder = new_work_dir(spark, name.replace(" ", "-"))
+        with passing_work_dirs(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder)
+        if last:
+            remove_work_dir(spark, last)
+        docs, last = spark.read.schema(result.schema).parquet(folder), folder
     return docs

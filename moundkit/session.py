@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -94,7 +96,34 @@ def work_root(spark: SparkSession) -> str:
     return ensure_checkpoint_dir(spark).rstrip("/")
 
 
+# Work folders of this process that are still there.
+_made: list[str] = []
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the work root for one run of a job."""
     ensure_checkpoint_dir(spark)
-    return f"{work_root(spark)}/moundkit/{label}-{uuid.uuid4().hex[:12]}"
+    _made.append(f"{work_root(spark)}/moundkit/{label}-{uuid.uuid4().hex[:12]}")
+    return _made[-1]
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``new_work_dir`` gave out in this process; any other path is an error."""
+    _made.remove(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def passing_work_dirs(spark: SparkSession) -> Iterator[None]:
+    """Delete the work folders that are made within the block when it ends.
+
+    For a step that writes its result to a folder made before: nothing reads
+    the others any more. One such block runs at a time.
+    """
+    before = set(_made)
+    try:
+        yield
+    finally:
+        for path in [path for path in _made if path not in before]:
+            remove_work_dir(spark, path)
