@@ -205,12 +205,15 @@ def _links_of_length(rows: DataFrame, similar: float) -> DataFrame:
         blocks.append((first, count))
         free = free - size if count == 1 else 0
     leaves["first"], leaves["count"] = zip(*blocks)
-    held = [np.arange(f, f + c) for f, c in blocks]
-    meet = set()
-    for leaf, near in enumerate(open_leaves):
-        others = np.unique(np.concatenate([held[n] for n in np.nonzero(near)[0]]))
-        meet.update((int(min(a, b)), int(max(a, b))) for a in held[leaf] for b in others)
-    pairs = rows.sparkSession.createDataFrame([(x, *pair) for pair in sorted(meet) for x in sorted(set(pair))], "block long, low long, high long")
+    # The tree bounds the pairs of leaves; those of blocks grow with the table, so Spark makes them.
+    spans = leaves[["first", "count"]].to_numpy(np.int64)
+    left, right = np.nonzero(np.triu(open_leaves))
+    near = np.unique(np.concatenate([spans[left], spans[right]], axis=1), axis=0).tolist()
+    near = rows.sparkSession.createDataFrame(near, "first_a long, count_a long, first_b long, count_b long")
+    meet = near.select(F.explode(F.expr("sequence(first_a, first_a + count_a - 1)")).alias("a"), "first_b", "count_b").select(
+        "a", F.explode(F.expr("sequence(first_b, first_b + count_b - 1)")).alias("b"))
+    meet = meet.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).distinct()
+    pairs = stored(meet.select(F.explode(F.array_distinct(F.array("low", "high"))).alias("block"), "low", "high"), "block-pairs")
     places = rows.sparkSession.createDataFrame(
         [(int(x.center), int(x.level), i, int(x.first), int(x.count)) for i, x in enumerate(leaves[["center", "level", "first", "count"]].itertuples(index=False, name="Leaf"))],
         "center int, level int, leaf int, first long, count long")
