@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 
+from moundkit.operators.model import load_model
 from moundkit.operators.schedule import game_count_per_run, ingest_rows
 from moundkit.plans.games import catchup_runs, run_weekly_ingest
 from moundkit.plans.model import export_inputs, run_weekly_model_job
@@ -13,7 +14,7 @@ from moundkit.sources.tables import read_table
 from moundkit.sources.topic import publish, stream_topic
 from moundkit.streaming import pitch_files, topic
 
-STREAM_JOBS = ["topic-landing", "game-state", "weekly-counts", "payload-dedup", "pitch-labels"]
+STREAM_JOBS = ["topic-landing", "game-state", "weekly-counts", "payload-dedup", "pitch-labels", "pitch-scores"]
 
 
 def _options(args) -> dict[str, str]:
@@ -38,7 +39,10 @@ def _model(spark, args) -> None:
 def _stream(spark, args) -> None:
     trigger = {"availableNow": True} if args.available_now else {"processingTime": args.every}
     out, ck = f"{args.out}/table", f"{args.out}/checkpoint"
-    if args.job == "pitch-labels":
+    if args.job == "pitch-scores":
+        stream = pitch_files.stream_pitch_files(spark, args.source, fmt=args.format, options=_options(args))
+        query = pitch_files.score_pitch_stream(stream, read_table(spark, args.data_dir, "pitches"), load_model(args.model), out, ck, trigger)
+    elif args.job == "pitch-labels":
         stream = pitch_files.stream_pitch_files(spark, args.source, fmt=args.format, options=_options(args))
         query = pitch_files.label_pitch_stream(stream, read_table(spark, args.data_dir, "run_values"), out, ck, trigger)
     else:
@@ -80,6 +84,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--source", required=True, help="topic name (kafka), topic folder, or pitch export folder")
     stream.add_argument("--format", default="parquet")
     stream.add_argument("--out", required=True, help="folder for the job's table and checkpoint")
+    stream.add_argument("--model", help="folder of the saved model that pitch-scores applies")
     stream.add_argument("--every", default="1 minute", help="trigger interval")
     stream.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     for p in (ingest, catch, model, weekly, stream):
@@ -88,6 +93,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--option", action="append", default=[],
                        help="source or sink option KEY=VALUE, e.g. kafka.bootstrap.servers=host:9092")
     args = parser.parse_args(argv)
+    if getattr(args, "job", None) == "pitch-scores" and not args.model:
+        parser.error("pitch-scores needs --model")
     exports = [getattr(args, name, None) for name in ("pitch_csv", "run_value_csv", "topic")]
     if any(exports) and not all(exports):
         parser.error("--pitch-csv, --run-value-csv and --topic go together")

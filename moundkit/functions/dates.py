@@ -28,6 +28,13 @@ def strict_date(text: Column | str) -> Column:
     return F.when(t.rlike(DATE_TEXT_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
+def any_date(text: Column | str) -> Column:
+    """Date of a ``yyyy-MM-dd``, ``MM/dd/yyyy`` or ``yyyy/MM/dd`` text; null for any other."""
+    t = _col(text)
+    others = ((r"^\d{2}/\d{2}/\d{4}$", "MM/dd/yyyy"), (r"^\d{4}/\d{2}/\d{2}$", "yyyy/MM/dd"))
+    return F.coalesce(strict_date(t), *(F.when(t.rlike(pattern), F.try_to_date(t, form)) for pattern, form in others))
+
+
 def as_text(date: Column) -> Column:
     return F.date_format(date, "yyyy-MM-dd")
 

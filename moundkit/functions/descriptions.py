@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import chain
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +55,17 @@ def is_known_description(description: Column | str,
     return F.coalesce(c.isin(list(classes)), F.lit(False))
 
 
+# Unicode's white space.
+WHITE_SPACE = r"[\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
+
+
+def tidy_description(description: Column | str, known: Iterable[str] = DESCRIPTION_CLASSES) -> Column:
+    """The known text that a description equals but for the case of A-Z and white space; others stay as they are."""
+    c = F.col(description) if isinstance(description, str) else description
+    plain = F.translate(F.trim(F.regexp_replace(c, WHITE_SPACE, " ")), ascii_uppercase, ascii_lowercase)
+    return F.coalesce(_mapping({text.lower(): text for text in known})[plain], c)
+
+
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from moundkit.functions.dates import strict_date
+from moundkit.functions.dates import any_date, as_text, strict_date
+from moundkit.functions.descriptions import tidy_description
+from moundkit.operators.joins import join_lookup
 
 log = logging.getLogger(__name__)
 
@@ -65,3 +67,39 @@ def quarantine_pitches(pitches: DataFrame, folder: str, fmt: str = "parquet") ->
     log.info("pitch quarantine: %d valid, %d quarantined rows -> %s",
              report.valid_rows, report.quarantined_rows, folder)
     return report
+
+
+def clean_pitches(pitches: DataFrame) -> DataFrame:
+    """Each pitch once, its date and result text repaired where that is certain.
+
+    A date that can't be read is taken from the game's other pitches: the one
+    that most of them have, the earliest of several. ``season`` is its year;
+    ``repaired`` tells whether either column has changed.
+    """
+    once = pitches.dropDuplicates(["pitch_id"]).withColumn("_day", any_date("game_date"))
+    days = once.where("_day IS NOT NULL").groupBy("game_pk", "_day").agg(F.count(F.lit(1)).alias("n"))
+    usual = days.groupBy("game_pk").agg(F.max_by("_day", F.struct("n", -F.unix_date("_day"))).alias("_usual"))
+    found = join_lookup(once, usual, ["game_pk"]).withColumn("_day", F.coalesce("_day", "_usual"))
+    new = {"game_date": as_text(F.col("_day")), "play_description": tidy_description("play_description")}
+    same = F.lit(True)
+    for c, value in new.items():
+        same = same & value.eqNullSafe(F.col(c))
+    return found.select(*(new[c].alias(c) if c in new else c for c in pitches.columns), F.year("_day").alias("season"), (~same).alias("repaired"),
+                        (~new["game_date"].eqNullSafe(F.col("game_date"))).alias("_date_repaired"),
+                        (~new["play_description"].eqNullSafe(F.col("play_description"))).alias("_text_repaired"))
+
+
+@dataclass
+class CleaningReport:
+    dates: int
+    texts: int
+
+
+def write_clean_store(pitches: DataFrame, root: str) -> CleaningReport:
+    """Write the clean pitches to ``root`` (new), a partition for each season, and count the repairs on the way."""
+    obs = Observation("clean_pitches")
+    cleaned = clean_pitches(pitches).observe(obs, F.count_if("_date_repaired").alias("dates"), F.count_if("_text_repaired").alias("texts"))
+    cleaned.drop("_date_repaired", "_text_repaired").hint("rebalance", "season").write.partitionBy("season").parquet(root)
+    report = CleaningReport(obs.get["dates"], obs.get["texts"])
+    log.info("clean pitch store %s: %d dates and %d result texts repaired", root, report.dates, report.texts)
+    return report

@@ -138,6 +138,39 @@ def add_fastball_features(pitches: DataFrame, fastball_types: list[str] = FASTBA
     return with_differentials(joined.withColumn("year", F.col(YTEXT).try_cast("int"))).drop(YTEXT)
 
 
+def earlier_baselines(mirrored: DataFrame, fastball_types: list[str] = FASTBALL_TYPES) -> DataFrame:
+    """What each pitcher's pitches of a day are compared with, judged by the pitcher's earlier days alone.
+
+    The season's primary fastball up to the day before, with the maxima of all
+    earlier days for what it lacks. One row for each pitcher and ``game_date``,
+    which is ``yyyy-MM-dd``. Pitches are summed up by day first, so a window
+    never holds more than one row a day.
+    """
+    measures = dict(zip(BASELINES, ("start_speed", "az", "ax")))
+    daily = materialize_small(mirrored.groupBy("pitcher_id", YTEXT, "game_date", "pitch_type").agg(
+        F.count(F.lit(1)).alias("n"), *(total(c).alias(f"{name}_{b}") for b, c in measures.items()
+                                        for name, total in (("sum", F.sum), ("count", F.count), ("max", F.max)))), "daily-summary")
+    before = (Window.unboundedPreceding, -1)
+    by_type = Window.partitionBy("pitcher_id", YTEXT, "pitch_type").orderBy("game_date").rowsBetween(*before)
+    days = daily.where("pitcher_id IS NOT NULL").select("pitcher_id", YTEXT, "game_date").distinct().withColumn(
+        "pitch_type", F.explode(F.array(*map(F.lit, fastball_types))))
+    so_far = days.join(daily, ["pitcher_id", YTEXT, "game_date", "pitch_type"], "left").select(
+        "pitcher_id", "game_date", "pitch_type", F.sum("n").over(by_type).alias("count"),
+        *((F.sum(f"sum_{b}").over(by_type) / F.nullif(F.sum(f"count_{b}").over(by_type), F.lit(0))).alias(b) for b in BASELINES))
+    primary = primary_fastball(so_far.where("count > 0").withColumnRenamed("game_date", "year")).withColumnRenamed("year", "game_date")
+    overall = Window.partitionBy("pitcher_id").orderBy("game_date").rowsBetween(*before)
+    largest = daily.groupBy("pitcher_id", "game_date").agg(*(F.max(f"max_{b}").alias(f"_{b}") for b in BASELINES)).select(
+        "pitcher_id", "game_date", *(F.max(f"_{b}").over(overall).alias(f"_{b}") for b in BASELINES))
+    return largest.join(primary, ["pitcher_id", "game_date"], "left").select(
+        "pitcher_id", "game_date", "fastball_type", "fastball_count", *(F.coalesce(b, f"_{b}").alias(b) for b in BASELINES))
+
+
+def add_earlier_features(pitches: DataFrame) -> DataFrame:
+    """As ``add_fastball_features``, but a pitch is compared only with what was known before its day."""
+    mirrored = mirror_pitches(pitches).drop("fastball_type", "fastball_count", *BASELINES)
+    return with_differentials(join_lookup(mirrored, earlier_baselines(mirrored), ["pitcher_id", "game_date"])).drop(YTEXT)
+
+
 FEATURE_COLUMNS = ["pitch_id", "pitcher_id", "year", "pitcher_hand", "pitch_type", "start_speed",
                    "az", "ax", "x0", "fastball_type", "fastball_count", "avg_fastball_speed",
                    "avg_fastball_az", "avg_fastball_ax", "speed_diff", "az_diff", "ax_diff"]

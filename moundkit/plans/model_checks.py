@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moundkit.functions.dates import season_year, strict_date
 from moundkit.operators import model as mdl
 from moundkit.operators.drift import prediction_drift
+from moundkit.operators.features import add_earlier_features
+from moundkit.operators.labels import label_pitches
 from moundkit.session import new_work_dir
 from moundkit.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def weekly_prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weekly run's predictions and held-out error against the run before."""
@@ -83,3 +90,32 @@ def check_challenger(predictions: DataFrame, settings: mdl.GBTSettings | None =
 def challenger_model_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a model fitted on earlier weekly runs would have predicted the latest run better than the stored one."""
     return check_challenger(read_table(spark, data_dir, "weekly_predictions"))
+
+
+FORECAST_COLUMNS = ["pitch_id", "game_date", "speed_diff", "az_diff", "ax_diff", "target", "prediction"]
+
+
+def forecast_latest_season(labelled: DataFrame, settings: mdl.GBTSettings | None = None) -> DataFrame:
+    """Predictions for the latest season's pitches by a model fitted on all earlier seasons.
+
+    Every pitch has the features that could be known before its day. Without an
+    earlier season there is nothing to fit, and no row.
+    """
+    spark = labelled.sparkSession
+    dated = labelled.where(strict_date("game_date").isNotNull())
+    rows = mdl.materialize_model_input(add_earlier_features(dated), new_work_dir(spark, "forecast")).rows
+    rows = rows.withColumn("season", season_year("game_date"))
+    latest = rows.agg(F.max("season")).first()[0]
+    newest, train = rows.where(F.col("season") == latest), rows.where(F.col("season") < latest)
+    mean = train.agg(F.avg("target")).first()[0]
+    if mean is None:
+        return rows.withColumn("prediction", F.lit(None).cast("double")).select(*FORECAST_COLUMNS).where("false")
+    scored = mdl.score(mdl.fit(train, settings), newest)
+    report = mdl.held_out_rmse(scored, mean).first()
+    log.info("forecast of season %d: RMSE %s over %d pitches (mean baseline %s)", latest, report["rmse"], report["test_rows"], report["baseline_rmse"])
+    return scored.select(*FORECAST_COLUMNS)
+
+
+def next_season_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest season as a model of the earlier ones would have predicted it."""
+    return forecast_latest_season(label_pitches(read_table(spark, data_dir, "pitches"), read_table(spark, data_dir, "run_values")))

@@ -109,3 +109,46 @@ def approx_distinct_batters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_speed_diff_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of speed difference from the primary fastball per pitch type."""
     return pv.approx_speed_diff_quantiles(feat.add_fastball_features(read_table(spark, data_dir, "pitches")))
+
+
+VALUED_PITCHES_SQL = f"""
+SELECT pitch_id, any_value(game_pk) AS game_pk, any_value(at_bat_number) AS at_bat_number, any_value(pitch_number) AS pitch_number,
+       any_value(pitcher_id) AS pitcher_id, any_value(game_date) AS game_date, any_value(pitch_type) AS pitch_type,
+       any_value(start_speed) AS start_speed, avg(CASE WHEN NOT isnan(target) THEN target END) AS value
+FROM ({LABELLED_PITCHES_SQL}) GROUP BY pitch_id
+"""
+
+PITCH_SEQUENCE_VALUE_SQL = f"""
+SELECT previous_type, pitch_type, count(*) AS pitches, avg(CASE WHEN NOT isnan(change) THEN change END) AS mean_speed_change,
+       count(value) AS labelled, avg(value) AS mean_value
+FROM (SELECT *, lag(pitch_type) OVER turn AS previous_type, start_speed - lag(start_speed) OVER turn AS change, row_number() OVER turn AS n
+      FROM ({VALUED_PITCHES_SQL}) WINDOW turn AS (PARTITION BY game_pk, at_bat_number ORDER BY pitch_number, pitch_id))
+WHERE n > 1 GROUP BY previous_type, pitch_type
+"""
+
+
+def pitch_sequence_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run value of each pitch type by the type thrown just before it."""
+    return pv.pitch_sequence_value(_labelled(spark, data_dir))
+
+
+WEEKLY_PITCHER_REPORT_SQL = f"""
+WITH p AS (
+  SELECT *, d + CAST(8 - isodow(d) AS INTEGER) AS run,
+         CASE WHEN pitch_type IN ('SI', 'FF', 'FC') AND NOT isnan(start_speed) THEN start_speed END AS speed
+  FROM (SELECT *, CASE WHEN regexp_matches(game_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST(game_date AS DATE) END AS d
+        FROM ({VALUED_PITCHES_SQL})) WHERE pitcher_id IS NOT NULL AND d IS NOT NULL),
+weeks AS (
+  SELECT run, pitcher_id, count(*) AS pitches, count(DISTINCT game_pk) AS games, sum(value) AS run_value, avg(speed) AS fastball_speed
+  FROM p GROUP BY run, pitcher_id)
+SELECT strftime(w.run, '%Y-%m-%d') AS execution_date, w.pitcher_id, w.pitches, w.games, w.run_value, sum(s.value) AS season_run_value,
+       w.fastball_speed, avg(s.speed) FILTER (WHERE s.d < w.run - 7) AS earlier_speed,
+       w.fastball_speed - avg(s.speed) FILTER (WHERE s.d < w.run - 7) AS speed_change
+FROM weeks w JOIN p s ON s.pitcher_id = w.pitcher_id AND s.d < w.run AND s.d >= make_date(CAST(year(w.run - 7) AS BIGINT), 1, 1)
+GROUP BY w.run, w.pitcher_id, w.pitches, w.games, w.run_value, w.fastball_speed
+"""
+
+
+def weekly_pitcher_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pitcher's week: workload, run value and fastball speed, beside the season so far."""
+    return pv.weekly_pitcher_report(_labelled(spark, data_dir))

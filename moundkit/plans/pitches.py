@@ -6,15 +6,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from moundkit.functions.dates import season_year
 from moundkit.functions.descriptions import register_description_function
 from moundkit.operators import features as feat
 from moundkit.operators import labels as lab
-from moundkit.operators.cleaning import REQUIRED_MEASURES, dedup_pitches, quarantine_pitches
+from moundkit.operators import pitch_types
+from moundkit.operators.cleaning import REQUIRED_MEASURES, dedup_pitches, quarantine_pitches, write_clean_store
 from moundkit.plans.sql_common import (DESCRIPTION_CASE_SQL, DESCRIPTION_LIST_SQL,
                                        LABELLED_PITCHES_SQL, fastball_features_sql,
                                        missing_sql)
+from moundkit.schemas import PITCH_SCHEMA
 from moundkit.session import new_work_dir
 from moundkit.sources.tables import read_table
 
@@ -222,3 +225,41 @@ def pitch_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     report = quarantine_pitches(_pitches(spark, data_dir), new_work_dir(spark, "pitch-quarantine"))
     return spark.read.parquet(report.folder).select("pitch_id", "reason")
+
+
+# --- clean store ----------------------------------------------------------------
+
+def clean_pitch_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw exports as a clean store: each pitch once, dates and result texts repaired, a partition per season."""
+    root = new_work_dir(spark, "pitch-store")
+    write_clean_store(_pitches(spark, data_dir), root)
+    fields = [*PITCH_SCHEMA.fields, StructField("season", IntegerType()), StructField("repaired", BooleanType())]
+    return spark.read.schema(StructType(fields)).parquet(root).select(*(f.name for f in fields))
+
+
+_DAY_SQL = " ".join(f"WHEN regexp_matches(game_date, '{pattern}') THEN CAST(try_strptime(game_date, '{form}') AS DATE)" for pattern, form in (
+    ("^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "%Y-%m-%d"), ("^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "%m/%d/%Y"), ("^[0-9]{4}/[0-9]{2}/[0-9]{2}$", "%Y/%m/%d")))
+_PLAIN_TEXT_SQL = (r"lower(trim(regexp_replace(play_description, "
+                   r"'[\x09-\x0D\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')))")
+
+CLEAN_PITCH_STORE_SQL = f"""
+WITH once AS (
+  SELECT *, CASE {_DAY_SQL} END AS own FROM (SELECT *, row_number() OVER (PARTITION BY pitch_id) AS rn FROM pitches) WHERE rn = 1),
+usual AS (
+  SELECT game_pk, own AS usual FROM (
+    SELECT game_pk, own, row_number() OVER (PARTITION BY game_pk ORDER BY count(*) DESC, own) AS rn
+    FROM once WHERE own IS NOT NULL GROUP BY game_pk, own) WHERE rn = 1),
+fixed AS (
+  SELECT o.*, strftime(coalesce(own, usual), '%Y-%m-%d') AS new_date, CAST(year(coalesce(own, usual)) AS INTEGER) AS season,
+         coalesce(t.text, play_description) AS new_text
+  FROM once o LEFT JOIN usual u ON o.game_pk = u.game_pk
+  LEFT JOIN (SELECT unnest([{DESCRIPTION_LIST_SQL}]) AS text) t ON {_PLAIN_TEXT_SQL} = lower(t.text))
+SELECT * EXCLUDE (rn, own, new_date, new_text) REPLACE (new_date AS game_date, new_text AS play_description),
+       game_date IS DISTINCT FROM new_date OR play_description IS DISTINCT FROM new_text AS repaired
+FROM fixed
+"""
+
+
+def fill_pitch_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pitch types that the export lacks, filled in by what the flight of the others teaches."""
+    return pitch_types.fill_pitch_types(_pitches(spark, data_dir))

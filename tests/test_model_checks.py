@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from moundkit.operators.drift import prediction_drift
+from moundkit.operators.features import add_earlier_features
+from moundkit.operators.labels import label_pitches
 from moundkit.operators.model import MODEL_FEATURES, GBTSettings
 from moundkit.plans import model_checks as C
 from moundkit.schemas import WEEKLY_PREDICTION_SCHEMA
@@ -67,3 +69,46 @@ def test_challenger_without_earlier_runs_or_any(spark):
     only = predictions(spark, [("2024-01-01", 1, 0.5, 0.25), ("2024-01-01", 2, None, 0.5), ("2024-01-01", 3, 0.5, math.nan)])
     assert tuple(C.check_challenger(only, GBTSettings(max_iter=1)).first()) == ("2024-01-01", 0, 1, 0.25, None, None)
     assert C.check_challenger(only.limit(0)).count() == 0
+
+
+def test_features_know_only_earlier_days(spark):
+    # Pitches made up for the test, with ties, gaps, nulls and several seasons.
+    rnd = random.Random(9)
+    days = ["2023-05-01", "2023-05-02", "2024-04-01", "2024-04-02", "2024-04-09"]
+    rows = [(i, rnd.choice([1, 2, None]), rnd.choice(days), rnd.choice("LR"), rnd.choice(["FF", "SI", "SL", None]),
+             *(rnd.choice([None, *map(float, range(80, 99))]) for _ in range(3)), 0.5) for i in range(150)]
+    df = spark.createDataFrame(rows, "pitch_id long, pitcher_id long, game_date string, pitcher_hand string, pitch_type string, "
+                                     "start_speed double, az double, ax double, x0 double")
+    found = {r["pitch_id"]: r for r in add_earlier_features(df).collect()}
+    assert len(found) == len(rows)
+
+    def mirrored(r):
+        return (r[5], r[6], None if r[7] is None else -r[7] if r[3] == "L" else r[7])
+
+    def mean(values):
+        values = [v for v in values if v is not None]
+        return sum(values) / len(values) if values else None
+
+    for r in rows:
+        earlier = [q for q in rows if q[1] == r[1] and q[2] < r[2]]
+        fastballs = {t: [mirrored(q) for q in earlier if q[4] == t and q[2][:4] == r[2][:4] and r[1] is not None] for t in ("FF", "SI")}
+        ranked = sorted((-len(qs), -(mean(q[0] for q in qs) or 0), t) for t, qs in fastballs.items() if qs)
+        expected = []
+        for k, own in enumerate(mirrored(r)):
+            base = mean(q[k] for q in fastballs[ranked[0][2]]) if ranked else None
+            if base is None:
+                base = max((v for q in earlier if (v := mirrored(q)[k]) is not None), default=None)
+            difference = None if own is None or base is None else own - base
+            expected.append(abs(difference) if k == 2 and difference is not None else difference)
+        got = [found[r[0]][c] for c in ("speed_diff", "az_diff", "ax_diff")]
+        assert all(a == b if b is None else math.isclose(a, b, abs_tol=1e-9) for a, b in zip(got, expected)), (r, got, expected)
+
+
+def test_forecast_covers_the_latest_season_only(spark, sf_dir):
+    labelled = label_pitches(read_table(spark, sf_dir, "pitches"), read_table(spark, sf_dir, "run_values"))
+    rows = C.forecast_latest_season(labelled, GBTSettings(max_iter=3)).collect()
+    assert rows and {r["game_date"][:4] for r in rows} == {"2024"} and len({r["prediction"] for r in rows}) > 1
+    error = math.sqrt(sum((r["target"] - r["prediction"]) ** 2 for r in rows) / len(rows))
+    spread = math.sqrt(sum((r["target"] - sum(q["target"] for q in rows) / len(rows)) ** 2 for r in rows[:200]) / 200)
+    assert error < 1.5 * spread
+    assert C.forecast_latest_season(labelled.where("game_date LIKE '2024%'"), GBTSettings(max_iter=3)).count() == 0

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from moundkit.operators import pitch_value as pv
 from moundkit.plans import pitch_value as V
 from moundkit.plans.sql_common import fastball_features_sql
 from tests.conftest import assert_same_rows, duck, rows_of, sql_rows
@@ -13,6 +14,8 @@ CASES = [
     ("pitcher_run_value_leaders", V.pitcher_run_value_leaders, V.PITCHER_RUN_VALUE_LEADERS_SQL),
     ("count_state_run_value", V.count_state_run_value, V.COUNT_STATE_RUN_VALUE_SQL),
     ("pitch_arsenal", V.pitch_arsenal, V.PITCH_ARSENAL_SQL),
+    ("pitch_sequence_value", V.pitch_sequence_value, V.PITCH_SEQUENCE_VALUE_SQL),
+    ("weekly_pitcher_report", V.weekly_pitcher_report, V.WEEKLY_PITCHER_REPORT_SQL),
     ("fastball_velocity_trend", V.fastball_velocity_trend, V.FASTBALL_VELOCITY_TREND_SQL),
 ]
 
@@ -75,3 +78,14 @@ def test_distinct_batters_within_error(spark, sf_dir):
         assert err <= math.ceil(0.15 * exact_d)
         within5 += err <= math.ceil(0.05 * exact_d)
     assert within5 >= 0.95 * len(got)
+
+
+def test_a_week_across_new_year_counts_for_both_seasons(spark):
+    # Pitches made up for the test; the week of 2024-12-30 ends on 2025-01-05.
+    rows = [(1, "2024-12-23", 90.0, 1.0), (2, "2024-12-30", 92.0, 2.0), (3, "2025-01-02", 94.0, 4.0), (4, "2025-01-07", 97.0, 8.0),
+            (4, "2025-01-07", 97.0, 8.0), (5, "2025-01-08", None, None), (6, "01/08/2025", 99.0, 9.0)]
+    labelled = spark.createDataFrame([(i, 7, 1, d, "FF", v, t) for i, d, v, t in rows], "pitch_id long, pitcher_id long, game_pk long, "
+                                     "game_date string, pitch_type string, start_speed double, target double")
+    found = {r["execution_date"]: tuple(r)[2:] for r in pv.weekly_pitcher_report(labelled).collect()}
+    assert found == {"2024-12-30": (1, 1, 1.0, 1.0, 90.0, None, None), "2025-01-06": (2, 1, 6.0, 7.0, 93.0, 90.0, 3.0),
+                     "2025-01-13": (2, 1, 8.0, 12.0, 97.0, 94.0, 3.0)}

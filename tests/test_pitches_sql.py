@@ -2,7 +2,11 @@
 
 import pytest
 
+from moundkit.functions.descriptions import tidy_description
+from moundkit.operators.cleaning import write_clean_store
+from moundkit.operators.pitch_types import fill_pitch_types
 from moundkit.plans import pitches as P
+from moundkit.sources.tables import read_table
 from tests.conftest import assert_same_rows, duck, rows_of, sql_rows
 
 CASES = [
@@ -14,6 +18,7 @@ CASES = [
     ("description_sql_function", P.description_sql_function, P.DESCRIPTION_SQL_FUNCTION_SQL),
     ("pitch_dedup", P.pitch_dedup, P.PITCH_DEDUP_SQL),
     ("pitch_quarantine", P.pitch_quarantine, P.PITCH_QUARANTINE_SQL),
+    ("clean_pitch_store", P.clean_pitch_store, P.CLEAN_PITCH_STORE_SQL),
     ("mirrored_pitches", P.mirrored_pitches, P.MIRRORED_PITCHES_SQL),
     ("fastball_profile", P.fastball_profile, P.FASTBALL_PROFILE_SQL),
     ("primary_fastball", P.primary_fastball, P.PRIMARY_FASTBALL_SQL),
@@ -29,3 +34,30 @@ def test_matches_reference_sql(spark, sf_dir, odd_dir, which, name, query, sql):
     data_dir = sf_dir if which == "sf" else odd_dir
     df = query(spark, data_dir)
     assert_same_rows(rows_of(df), sql_rows(duck(data_dir), sql, df.columns))
+
+
+def test_cleaning_the_clean_store_repairs_nothing(spark, odd_dir, scratch):
+    store = P.clean_pitch_store(spark, odd_dir)
+    assert store.count() == P.pitch_dedup(spark, odd_dir).count() and store.where("repaired").count() > 0
+    again = write_clean_store(store.drop("season", "repaired"), f"{scratch}/again")
+    assert (again.dates, again.texts) == (0, 0)
+
+
+def test_result_texts_are_tidied_only_when_certain(spark):
+    # Made-up variants of result texts.
+    texts = {"ball": "Ball", " FOUL\u00a0 tip\u3000": "Foul Tip", "In play,\u2003out(s)": "In play, out(s)", "Inplay, out(s)": "Inplay, out(s)",
+             "Automatic Ball": "Automatic Ball", " x ": " x ", "": "", None: None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", tidy_description("t").alias("new")).collect()
+    assert {r["t"]: r["new"] for r in rows} == texts
+
+
+def test_missing_pitch_types_are_filled_in(spark, odd_dir):
+    pitches = read_table(spark, odd_dir, "pitches")
+    rows = fill_pitch_types(pitches).collect()
+    assert len(rows) == pitches.select("pitch_id").distinct().count() and all(r["filled_type"] for r in rows)
+    assert all(r["filled_type"] == (r["pitch_type"] or r["predicted_type"]) and (r["split"] == "fill") == (r["pitch_type"] is None) for r in rows)
+    test = [r for r in rows if r["split"] == "test"]
+    assert 0.15 < len(test) / len(rows) < 0.25 and sum(r["pitch_type"] == r["predicted_type"] for r in test) > 0.7 * len(test)
+    again = fill_pitch_types(pitches.repartition(5)).collect()
+    assert sorted(map(tuple, again), key=str) == sorted(map(tuple, rows), key=str)
+    assert {r["filled_type"] for r in fill_pitch_types(pitches.where("pitch_type IS NULL")).collect()} == {None}
