@@ -206,9 +206,11 @@ def _links_of_length(rows: DataFrame, similar: float) -> DataFrame:
         free = free - size if count == 1 else 0
     leaves["first"], leaves["count"] = zip(*blocks)
     # The tree bounds the pairs of leaves; those of blocks grow with the table, so Spark makes them.
-    spans = leaves[["first", "count"]].to_numpy(np.int64)
-    left, right = np.nonzero(np.triu(open_leaves))
-    near = np.unique(np.concatenate([spans[left], spans[right]], axis=1), axis=0).tolist()
+    spans, own = np.unique(leaves[["first", "count"]].to_numpy(np.int64), axis=0, return_inverse=True)
+    left, right = np.nonzero(open_leaves)
+    met = np.zeros((len(spans), len(spans)), bool)
+    met[own.ravel()[left], own.ravel()[right]] = True
+    near = np.concatenate([spans[i] for i in np.nonzero(np.triu(met | met.T))], axis=1).tolist()
     near = rows.sparkSession.createDataFrame(near, "first_a long, count_a long, first_b long, count_b long")
     meet = near.select(F.explode(F.expr("sequence(first_a, first_a + count_a - 1)")).alias("a"), "first_b", "count_b").select(
         "a", F.explode(F.expr("sequence(first_b, first_b + count_b - 1)")).alias("b"))
