@@ -65,6 +65,22 @@ def test_restarts_give_the_batch_result(spark, sf_dir, scratch):
     assert rows_of(final_counts) == rows_of(ST.weekly_game_count_stream(spark, sf_dir))
 
 
+def test_streams_keep_only_their_last_snapshots(spark, sf_dir, scratch):
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    messages = read_table(spark, sf_dir, "game_messages")
+    opts = {"recursiveFileLookup": "true", "maxFilesPerTrigger": "1"}
+
+    def run(parts):
+        for k in parts:
+            _land(messages.where(F.col("offset") % 8 == k).coalesce(1), landing, f"part-{k}")
+        topic.upsert_game_state(stream_topic(spark, landing, options=opts), root, f"{scratch}/ck").awaitTermination()
+        return SnapshotTable(spark, root).versions()
+
+    assert run(range(5)) == [3, 4, 5]
+    assert run(range(5, 8)) == [3, 4, 5, 6, 7, 8]  # those of an earlier run stay
+    assert rows_of(topic.read_game_state(spark, root).select(*STATE_COLUMNS)) == rows_of(G.game_table_upsert(spark, sf_dir))
+
+
 def test_pitch_stream_restart_processes_each_file_once(spark, sf_dir, scratch):
     pitches = read_table(spark, sf_dir, "pitches")
     landing = os.path.join(scratch, "pitch-landing")
