@@ -52,13 +52,27 @@ def mix_targets(sizes: np.ndarray, weights: np.ndarray, most: int = MOST_REPEATS
     return targets
 
 
-def split_quotas(quotas: np.ndarray, shards: int, random: np.random.Generator) -> np.ndarray:
-    """Blocks of each source (columns) for each shard (rows); the columns add up to ``quotas``."""
-    if shards == 1:
-        return quotas[None]
-    left = shards // 2
-    drawn = random.multivariate_hypergeometric(quotas, int(quotas.sum()) * left // shards, method="marginals")
-    return np.concatenate([split_quotas(drawn, left, random), split_quotas(quotas - drawn, shards - left, random)])
+def shards_of_places(quotas: np.ndarray, shards: int, source: np.ndarray, place: np.ndarray, seed: int) -> np.ndarray:
+    """The shard of each ``place`` (from 0 to ``quotas[source]`` - 1) among the blocks that the mix takes of a source.
+
+    Descends the splitting tree only where places lead. A node's draw depends
+    on its seed and its place in the tree alone, so tasks that meet the same
+    node agree, and none holds more than the quotas along one path.
+    """
+    found = np.zeros(len(place), np.int64)
+    nodes = [(0, shards, quotas, np.arange(len(place)), place)]
+    while nodes:
+        first, shards, quotas, at, place = nodes.pop()
+        if shards == 1 or not len(at):
+            found[at] = first
+            continue
+        left = shards // 2
+        drawn = np.random.default_rng([seed, first, shards]).multivariate_hypergeometric(
+            quotas, int(quotas.sum()) * left // shards, method="marginals")
+        goes_left = place < drawn[source[at]]
+        nodes.append((first, left, drawn, at[goes_left], place[goes_left]))
+        nodes.append((first + left, shards - left, quotas - drawn, at[~goes_left], (place - drawn[source[at]])[~goes_left]))
+    return found
 
 
 def _fill_cut_block(rows: pd.DataFrame) -> pd.DataFrame:
@@ -84,7 +98,7 @@ def mix_plan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     a source of its own. Documents without words are taken as often as the
     block that they lie in. Repeated rows are separate documents. Without them,
     the mix is the same however the rows are spread over files. The driver
-    holds one row per source, and a number per source and shard.
+    holds one row per source.
     """
     spark = docs.sparkSession
     _, rows = with_row_identity(docs)
@@ -123,14 +137,17 @@ def mix_plan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     for source_no, quota in blocks.groupBy("source_no").agg(F.sum("repeats")).collect():
         quotas[source_no] = quota
     shards = max(1, round(sizes.sum() / shard_words))
-    ends = split_quotas(quotas, shards, np.random.default_rng(seed)).cumsum(axis=0)
 
     def to_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The n-th block that the mix takes of a source goes to the shard whose share of the source holds place n."""
+        """Each block's shards, one for each time that the mix takes it."""
         for batch in batches:
-            shards_of = [np.searchsorted(ends[:, b.source_no], b.turn + b.turns * np.arange(b.repeats), "right").tolist()
-                         for b in batch.itertuples()]
-            yield batch[["source_no", "block", "repeats", "part"]].assign(shards=shards_of)
+            repeats = batch["repeats"].to_numpy()
+            ends = repeats.cumsum()
+            nth = np.arange(repeats.sum()) - np.repeat(ends - repeats, repeats)  # from 0 for each block
+            places = np.repeat(batch["turn"].to_numpy(), repeats) + np.repeat(batch["turns"].to_numpy(), repeats) * nth
+            found = shards_of_places(quotas, shards, np.repeat(batch["source_no"].to_numpy(), repeats), places, seed)
+            yield batch[["source_no", "block", "repeats", "part"]].assign(
+                shards=[found[end - n:end].tolist() for end, n in zip(ends, repeats)])
 
     blocks = blocks.mapInPandas(to_shards, "source_no int, block long, repeats int, part long, shards array<int>")
     rows = rows.select(*ROW, "doc_id", "size", "source_size", "target", "draw", "source_no", "block").join(

@@ -20,9 +20,13 @@ def test_targets_are_capped_and_shared_again():
 
 def test_splitting_tree_spends_exact_quotas():
     quotas = np.array([100, 7, 0, 41])
-    shards = mixing.split_quotas(quotas, 5, np.random.default_rng(1))
-    assert shards.shape == (5, 4) and (shards.sum(axis=0) == quotas).all() and (shards >= 0).all()
-    assert max(shards.sum(axis=1)) - min(shards.sum(axis=1)) <= 3
+    source = np.repeat(np.arange(4), quotas)
+    place = np.concatenate([np.arange(quota) for quota in quotas])
+    shard = mixing.shards_of_places(quotas, 5, source, place, 1)
+    assert set(shard) == set(range(5)) and np.ptp(np.bincount(shard)) <= 3
+    assert all((np.diff(shard[source == k]) >= 0).all() for k in range(4))  # a shard's places of a source are next to each other
+    some = np.arange(0, len(place), 7)  # tasks that see other places agree
+    assert (mixing.shards_of_places(quotas, 5, source[some], place[some], 1) == shard[some]).all()
 
 
 def test_mix_meets_targets_and_repeats_documents(docs, no_docs):
