@@ -74,7 +74,7 @@ def check_challenger(predictions: DataFrame, settings: mdl.GBTSettings | None =
     train_rows, mean = train.agg(F.count(F.lit(1)), F.avg("target")).first()
     scored = test.withColumnRenamed("prediction", "stored")
     if train_rows:
-        scored = mdl.score(mdl.fit(mdl.in_training_layout(train, train_rows), settings), scored)
+        scored = mdl.score(mdl.fit(train, settings), scored)
     else:
         scored = scored.withColumn("prediction", F.lit(None).cast("double"))
 
