@@ -49,6 +49,15 @@ def test_weekly_model_job_runs_again_into_the_same_root(spark, sf_dir, folder_ta
     assert rows_of(spark.read.parquet(f"{root}/predictions/execution_date=2024-03-11")) == first
 
 
+def test_each_run_of_a_catch_up_stores_every_prediction_once(spark, sf_dir, scratch):
+    settings, root = mdl.GBTSettings(max_iter=2), f"{scratch}/catch-up"
+    M.run_weekly_model_job(spark, sf_dir, ["2024-03-18"], root, settings)
+    M.run_weekly_model_job(spark, sf_dir, ["2024-03-04", "2024-03-11", "2024-03-18", "2024-03-04"], root, settings)
+    first, *others = (rows_of(spark.read.parquet(f"{root}/predictions/execution_date=2024-03-{day}")) for day in ("04", "11", "18"))
+    held_out = M.fit_run(spark, sf_dir, settings).rows.where("split = 'test'").count()
+    assert len(first) == held_out and others == [first, first]
+
+
 def test_copies_of_a_pitch_are_split_one_by_one(spark):
     rows = mdl.with_split(spark.range(2000).select(F.lit(7).alias("pitch_id"), F.lit(0.5).alias("target")))
     sides = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
