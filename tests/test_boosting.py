@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from moundkit.operators import model as mdl
-from moundkit.operators.boosting import bin_limits
+from moundkit.operators.boosting import bin_limits, bins_of, even_blocks
 
 
 def flights(spark, count):
@@ -49,3 +49,16 @@ def test_limits_lie_between_distinct_values_and_share_them_out():
     assert list(bin_limits(np.array([3.0, 1.0, 1.0, 2.0]), 4)) == [1.5, 2.5]
     assert list(bin_limits(np.arange(8.0), 4)) == [1.5, 3.5, 5.5]
     assert len(bin_limits(np.full(9, 2.0), 4)) == 0
+
+
+def test_every_core_gets_an_equal_share_of_the_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    count = 80_000 * cores
+    rows = spark.range(count).select(F.col("id").cast("double").alias("x"), F.lit(0.5).alias("target")).coalesce(1)
+    held = even_blocks(rows, count, [np.array([9.5])], 0.25)
+    shares = held.mapPartitions(lambda blocks: [sum(len(left) for _, left in blocks)]).collect()
+    assert sum(shares) == count and len(shares) == cores and max(shares) <= 1.3 * count / cores
+
+
+def test_a_value_on_a_limit_belongs_below_it():
+    assert list(bins_of(np.array([0.0, 1.0, 1.5, 2.0, 7.0]), np.array([1.0, 2.0]))) == [0, 0, 1, 1, 2]
